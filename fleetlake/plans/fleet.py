@@ -11,7 +11,7 @@ from fleetlake.operators import fuel as fuel_ops
 from fleetlake.operators.maintenance import daily_load, maintenance_calendar, unscheduled_vehicles
 from fleetlake.operators.registry import orphan_vehicles, registry_history, registry_quality
 from fleetlake.plans.common import fills, gps, snapshot
-from fleetlake.plans.history import merged_history
+from fleetlake.plans.history import MERGED_HISTORY_SQL, merged_history
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.landing import land, read_landed
 from fleetlake.sources.tables import read_table
@@ -140,3 +140,150 @@ def state_seed(spark: SparkSession, root: str) -> DataFrame:
     target = run_folder(spark, "vehicle_state")
     seeded.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+SNAPSHOT_SQL = """
+  snap AS (
+    SELECT vin, model, mfg_year, fuel_type, dt FROM (
+      SELECT *, row_number() OVER (PARTITION BY vin ORDER BY dt DESC, model ASC NULLS LAST,
+                                   mfg_year ASC NULLS LAST, fuel_type ASC NULLS LAST) AS rn
+      FROM vehicle_registry) WHERE rn = 1),
+  snapshot AS (
+    SELECT s.vin, s.model, s.mfg_year, coalesce(s.fuel_type, m.fuel_type) AS fuel_type,
+           m.baseline_kmpl, s.dt AS snapshot_dt
+    FROM snap s LEFT JOIN vehicle_models m ON s.model = m.model)
+"""
+
+REGISTRY_SNAPSHOT_SQL = "WITH" + SNAPSHOT_SQL + "SELECT * FROM snapshot"
+
+REGISTRY_HISTORY_SQL = """
+WITH per_day AS (
+  SELECT vin, dt, model, mfg_year, fuel_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY vin, dt ORDER BY model ASC NULLS LAST, mfg_year ASC NULLS LAST,
+                                 fuel_type ASC NULLS LAST) AS rn FROM vehicle_registry) WHERE rn = 1),
+prev AS (
+  SELECT *, lag(dt) OVER w AS pdt, lag(model) OVER w AS pm, lag(mfg_year) OVER w AS py, lag(fuel_type) OVER w AS pf
+  FROM per_day WINDOW w AS (PARTITION BY vin ORDER BY dt)),
+starts AS (
+  SELECT * FROM prev WHERE pdt IS NULL OR pm IS DISTINCT FROM model OR py IS DISTINCT FROM mfg_year
+                           OR pf IS DISTINCT FROM fuel_type)
+SELECT vin, dt AS valid_from, lead(dt) OVER (PARTITION BY vin ORDER BY dt) AS valid_to, model, mfg_year, fuel_type,
+       lead(dt) OVER (PARTITION BY vin ORDER BY dt) IS NULL AS is_current
+FROM starts
+"""
+
+REGISTRY_QUALITY_SQL = """
+WITH j AS (SELECT r.*, m.model AS mm, m.fuel_type AS mf FROM vehicle_registry r LEFT JOIN vehicle_models m ON r.model = m.model),
+c AS (SELECT *, unnest([
+  CASE WHEN mm IS NULL THEN 'unknown_model' END,
+  CASE WHEN mfg_year IS NULL THEN 'null_year' END,
+  CASE WHEN mfg_year < 1990 OR mfg_year > 2027 THEN 'year_out_of_range' END,
+  CASE WHEN fuel_type IS NULL THEN 'null_fuel_type' END,
+  CASE WHEN fuel_type IS NOT NULL AND mf IS NOT NULL AND fuel_type <> mf THEN 'fuel_mismatch' END]) AS "check" FROM j)
+SELECT vin, dt, "check", model, mfg_year, fuel_type FROM c WHERE "check" IS NOT NULL
+"""
+
+DEDUP_SQL = """
+  dedup AS (
+    SELECT transaction_id, vin, fueled_at, fuel_liters, fuel_cost, odometer_km, dt FROM (
+      SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY dt DESC, fuel_liters DESC NULLS LAST,
+                                   odometer_km DESC NULLS LAST, fuel_cost DESC NULLS LAST,
+                                   fueled_at DESC NULLS LAST, vin DESC) AS rn
+      FROM fuel_fills) WHERE rn = 1)
+"""
+
+FUEL_DEDUP_SQL = "WITH" + DEDUP_SQL + "SELECT * FROM dedup"
+
+EFFICIENCY_SQL = DEDUP_SQL + "," + SNAPSHOT_SQL + """,
+  ordered AS (
+    SELECT *, lag(odometer_km) OVER (PARTITION BY vin ORDER BY fueled_at, transaction_id) AS prev_odo
+    FROM dedup WHERE fueled_at IS NOT NULL),
+  dist AS (
+    SELECT *, round(CAST(odometer_km AS DECIMAL(20, 6)) - CAST(prev_odo AS DECIMAL(20, 6)), 1) AS d FROM ordered),
+  eff AS (
+    SELECT o.transaction_id, o.vin, o.fueled_at, o.odometer_km, o.fuel_liters, CAST(o.d AS DOUBLE) AS distance_km,
+           CASE WHEN o.d >= 0 AND o.fuel_liters > 0 THEN CAST(o.d AS DOUBLE) / o.fuel_liters END AS km_per_litre,
+           s.baseline_kmpl,
+           CASE WHEN o.d >= 0 AND o.fuel_liters > 0 AND s.baseline_kmpl IS NOT NULL
+                THEN o.d < 0.88 * CAST(s.baseline_kmpl AS DECIMAL(8, 1)) * CAST(o.fuel_liters AS DECIMAL(12, 2)) END
+             AS is_flagged
+    FROM dist o LEFT JOIN snapshot s ON o.vin = s.vin)
+"""
+
+FUEL_EFFICIENCY_SQL = "WITH" + EFFICIENCY_SQL + "SELECT * FROM eff"
+
+FUEL_EFFICIENCY_ROLLING_SQL = "WITH" + EFFICIENCY_SQL + """
+SELECT transaction_id, vin, fueled_at, CAST(count(*) OVER w AS INT) AS fills_in_window,
+       sum(distance_km) OVER w / sum(fuel_liters) OVER w AS rolling_kmpl
+FROM eff WHERE km_per_litre IS NOT NULL
+WINDOW w AS (PARTITION BY vin ORDER BY fueled_at, transaction_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+FUEL_COST_MONTHLY_SQL = "WITH" + DEDUP_SQL + """
+SELECT vin, CAST(date_trunc('month', fueled_at) AS DATE) AS month, count(*) AS fills,
+       coalesce(sum(fuel_liters), 0) AS litres, coalesce(sum(fuel_cost), 0) AS cost,
+       sum(CASE WHEN fuel_cost IS NOT NULL AND fuel_liters > 0 THEN fuel_cost END)
+         / sum(CASE WHEN fuel_cost IS NOT NULL AND fuel_liters > 0 THEN fuel_liters END) AS cost_per_litre
+FROM dedup WHERE fueled_at IS NOT NULL GROUP BY ALL
+"""
+
+FUEL_QUARANTINE_SQL = "WITH" + DEDUP_SQL + """,
+  ordered AS (
+    SELECT transaction_id, odometer_km < lag(odometer_km) OVER (PARTITION BY vin ORDER BY fueled_at, transaction_id) AS fell
+    FROM dedup WHERE fueled_at IS NOT NULL AND odometer_km IS NOT NULL),
+  c AS (
+    SELECT d.transaction_id, d.vin, unnest([
+      CASE WHEN fueled_at IS NULL THEN 'null_time' END,
+      CASE WHEN fuel_liters IS NULL OR NOT fuel_liters > 0 THEN 'no_fuel' END,
+      CASE WHEN odometer_km IS NULL THEN 'null_odometer' END,
+      CASE WHEN fuel_cost IS NULL THEN 'null_cost' END,
+      CASE WHEN o.fell THEN 'odometer_fell' END]) AS "check"
+    FROM dedup d LEFT JOIN ordered o ON d.transaction_id = o.transaction_id)
+SELECT * FROM c WHERE "check" IS NOT NULL
+"""
+
+ODOMETER_ANOMALIES_SQL = "WITH" + DEDUP_SQL + """,
+  o AS (
+    SELECT *, lag(odometer_km) OVER (PARTITION BY vin ORDER BY fueled_at, transaction_id) AS p
+    FROM dedup WHERE fueled_at IS NOT NULL AND odometer_km IS NOT NULL),
+  d AS (SELECT *, CAST(round(CAST(odometer_km AS DECIMAL(20, 6)) - CAST(p AS DECIMAL(20, 6)), 1) AS DOUBLE) AS delta_km FROM o)
+SELECT transaction_id, vin, fueled_at, p AS previous_odometer_km, odometer_km, delta_km,
+       CASE WHEN delta_km < 0 THEN 'fell' ELSE 'jump' END AS kind
+FROM d WHERE delta_km < 0 OR delta_km > 3000
+"""
+
+MODEL_EFFICIENCY_MONTHLY_SQL = "WITH" + EFFICIENCY_SQL + """
+SELECT s.model, CAST(date_trunc('month', e.fueled_at) AS DATE) AS month, count(*) AS fills,
+       sum(e.distance_km) / sum(e.fuel_liters) AS avg_kmpl, count(*) FILTER (WHERE e.is_flagged) AS flagged,
+       any_value(s.baseline_kmpl) AS baseline_kmpl
+FROM eff e JOIN snapshot s ON e.vin = s.vin
+WHERE e.km_per_litre IS NOT NULL AND s.model IS NOT NULL GROUP BY ALL
+"""
+
+CALENDAR_SQL = r"""
+  cal AS (
+    SELECT vin, service_date, min(CASE WHEN t <> '' THEN t END) AS service_type FROM (
+      SELECT vin, service_date, regexp_replace(service_type, '^\s+|\s+$', '', 'g') AS t FROM maintenance_services
+      WHERE service_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31')
+    GROUP BY vin, service_date)
+"""
+
+MAINTENANCE_CALENDAR_SQL = "WITH" + CALENDAR_SQL + "SELECT * FROM cal"
+
+MAINTENANCE_DAILY_LOAD_SQL = "WITH" + CALENDAR_SQL + """
+SELECT service_date, service_type, count(*) AS vehicles FROM cal GROUP BY ALL
+"""
+
+MAINTENANCE_OVERDUE_SQL = "WITH" + CALENDAR_SQL + "," + SNAPSHOT_SQL + """
+SELECT vin, model, mfg_year FROM snapshot WHERE vin NOT IN (SELECT vin FROM cal)
+"""
+
+VEHICLE_STATE_SQL = "WITH" + DEDUP_SQL + "," + MERGED_HISTORY_SQL + """,
+  reading AS (
+    SELECT vin, arg_max(odometer_km, (fueled_at, transaction_id)) AS odometer_km, max(fueled_at) AS last_fill_at
+    FROM dedup WHERE fueled_at IS NOT NULL AND odometer_km IS NOT NULL GROUP BY vin)
+SELECT m.vin, m.driver_id, m.daily_rate, m.region, m.start_timestamp, r.odometer_km, r.last_fill_at
+FROM merged m LEFT JOIN reading r ON m.vin = r.vin WHERE m.end_timestamp IS NULL
+"""

@@ -232,3 +232,137 @@ def driver_concurrent_vehicles(spark: SparkSession, root: str) -> DataFrame:
         F.when(a_is_u, F.col("v_start")).otherwise(F.col("u_start")).alias("start_b"),
         F.greatest("u_start", "v_start").alias("overlap_start"),
         F.least("u_end", "v_end").alias("overlap_end"))
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+PARSED_ASSIGNMENTS_SQL = r"""
+  parsed AS (
+    SELECT vin, driver_id, daily_rate,
+           CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                THEN try_cast(printf('%s-%02d-%02d', split_part(s, '-', 1), CAST(split_part(s, '-', 2) AS INT),
+                                     CAST(split_part(s, '-', 3) AS INT)) AS DATE) END AS assignment_date
+    FROM (SELECT *, regexp_replace(assignment_date, '^\s+|\s+$', '', 'g') AS s FROM daily_assignments)),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY vin, assignment_date
+                                 ORDER BY daily_rate DESC NULLS LAST, driver_id ASC NULLS LAST) AS rn
+    FROM parsed),
+  hist AS (
+    SELECT vin, driver_id, daily_rate, assignment_date AS start_date,
+           lead(assignment_date) OVER (PARTITION BY vin ORDER BY assignment_date ASC NULLS FIRST) AS end_date
+    FROM ranked WHERE rn = 1)
+"""
+
+ASSET_HISTORY_SQL = "WITH" + PARSED_ASSIGNMENTS_SQL + """
+SELECT vin, driver_id, daily_rate, start_date, end_date,
+       CASE WHEN end_date IS NULL THEN 'IN-TRANSIT' ELSE 'ARCHIVED' END AS status
+FROM hist
+"""
+
+HISTORY_PREVIEW_SQL = ASSET_HISTORY_SQL + "ORDER BY vin, start_date ASC NULLS FIRST LIMIT 50"
+
+CONFLICT_AUDIT_SQL = "WITH" + PARSED_ASSIGNMENTS_SQL + """,
+  winner AS (SELECT vin, assignment_date, driver_id AS wd, daily_rate AS wr FROM ranked WHERE rn = 1),
+  joined AS (
+    SELECT p.vin, p.assignment_date, p.driver_id, p.daily_rate, w.wd, w.wr,
+           (p.driver_id IS NOT DISTINCT FROM w.wd AND p.daily_rate IS NOT DISTINCT FROM w.wr) AS same
+    FROM parsed p JOIN winner w
+      ON p.vin IS NOT DISTINCT FROM w.vin AND p.assignment_date IS NOT DISTINCT FROM w.assignment_date),
+  numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY vin, assignment_date, same ORDER BY driver_id) AS k FROM joined)
+SELECT vin, assignment_date, driver_id, daily_rate, wd AS winning_driver_id, wr AS winning_rate,
+       CASE WHEN same THEN 'duplicate' WHEN daily_rate IS NULL THEN 'null_rate'
+            WHEN daily_rate = wr THEN 'tie' ELSE 'lower_rate' END AS reason
+FROM numbered WHERE NOT same OR k > 1
+"""
+
+COVERED_DAYS_SQL = "WITH" + PARSED_ASSIGNMENTS_SQL + """,
+  days AS (
+    SELECT vin, driver_id, daily_rate, CAST(d AS DATE) AS d
+    FROM hist, generate_series(CAST(start_date AS TIMESTAMP),
+                               CAST(coalesce(end_date - 1, DATE '2026-12-31') AS TIMESTAMP),
+                               INTERVAL 1 DAY) AS g(d)
+    WHERE start_date IS NOT NULL),
+  covered AS (SELECT * FROM days WHERE d BETWEEN DATE '2026-01-01' AND DATE '2026-12-31')
+"""
+
+ASSIGNMENT_COST_MONTHLY_SQL = COVERED_DAYS_SQL + """
+SELECT vin, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS INT) AS assigned_days,
+       coalesce(sum(daily_rate), 0) AS cost, CAST(count(*) - count(daily_rate) AS INT) AS unpriced_days
+FROM covered GROUP BY ALL
+"""
+
+DRIVER_ASSIGNED_DAYS_SQL = COVERED_DAYS_SQL + """
+SELECT driver_id, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS INT) AS vehicle_days,
+       count(DISTINCT vin) AS vehicles, sum(daily_rate) AS earnings
+FROM covered WHERE driver_id IS NOT NULL GROUP BY ALL
+"""
+
+MERGED_HISTORY_SQL = """
+  rows_ AS (
+    SELECT vin, driver_id, to_timestamp(start_timestamp) AS s, to_timestamp(end_timestamp) AS e, daily_rate, region
+    FROM assignment_changes),
+  versions AS (
+    SELECT vin, driver_id, s, max(e) AS e, daily_rate, region FROM rows_ GROUP BY vin, driver_id, s, daily_rate, region),
+  kept AS (
+    SELECT *, row_number() OVER (PARTITION BY vin, s ORDER BY daily_rate DESC NULLS LAST,
+                                 driver_id ASC NULLS LAST, region ASC NULLS LAST) AS rn
+    FROM versions WHERE e IS NULL OR e > s),
+  nexts AS (SELECT *, lead(s) OVER (PARTITION BY vin ORDER BY s) AS ns FROM kept WHERE rn = 1),
+  merged AS (
+    SELECT vin, driver_id, s AS start_timestamp,
+           CASE WHEN e IS NULL THEN ns WHEN ns IS NULL THEN e ELSE least(e, ns) END AS end_timestamp,
+           daily_rate, region
+    FROM nexts)
+"""
+
+HISTORY_MERGE_SQL = "WITH" + MERGED_HISTORY_SQL + """
+SELECT *, CASE WHEN end_timestamp IS NULL THEN 'IN-TRANSIT' ELSE 'ARCHIVED' END AS status FROM merged
+"""
+
+HISTORY_AS_OF_SQL = "WITH" + MERGED_HISTORY_SQL + """
+SELECT vin, driver_id, daily_rate, region, start_timestamp FROM merged
+WHERE start_timestamp <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND (end_timestamp IS NULL OR TIMESTAMPTZ '2026-07-01 00:00:00+00' < end_timestamp)
+"""
+
+CHANGE_FEED_EMIT_SQL = "WITH" + MERGED_HISTORY_SQL + """
+SELECT 'close' AS kind, vin, driver_id, epoch(start_timestamp)::BIGINT AS start_timestamp,
+       epoch(end_timestamp)::BIGINT AS end_timestamp, daily_rate, region
+FROM merged WHERE end_timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND end_timestamp < TIMESTAMPTZ '2026-06-02 00:00:00+00'
+UNION ALL
+SELECT 'open', vin, driver_id, epoch(start_timestamp)::BIGINT, NULL, daily_rate, region
+FROM merged WHERE start_timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND start_timestamp < TIMESTAMPTZ '2026-06-02 00:00:00+00'
+"""
+
+REGION_RATE_SUMMARY_SQL = "WITH" + MERGED_HISTORY_SQL + """
+SELECT region, CAST(date_trunc('month', start_timestamp) AS DATE) AS month, count(*) AS versions,
+       count(daily_rate) AS priced, avg(daily_rate) AS avg_rate, min(daily_rate) AS min_rate, max(daily_rate) AS max_rate
+FROM merged GROUP BY ALL
+"""
+
+DRIVER_CONCURRENT_VEHICLES_SQL = "WITH" + MERGED_HISTORY_SQL + """
+SELECT a.driver_id, a.vin AS vin_a, a.start_timestamp AS start_a, b.vin AS vin_b, b.start_timestamp AS start_b,
+       greatest(a.start_timestamp, b.start_timestamp) AS overlap_start,
+       CASE WHEN a.end_timestamp IS NULL THEN b.end_timestamp WHEN b.end_timestamp IS NULL THEN a.end_timestamp
+            ELSE least(a.end_timestamp, b.end_timestamp) END AS overlap_end
+FROM merged a JOIN merged b ON a.driver_id = b.driver_id AND a.vin < b.vin
+WHERE (b.end_timestamp IS NULL OR a.start_timestamp < b.end_timestamp)
+  AND (a.end_timestamp IS NULL OR b.start_timestamp < a.end_timestamp)
+"""
+
+CHANGE_FEED_QUARANTINE_SQL = """
+WITH n AS (
+  SELECT *, row_number() OVER (PARTITION BY vin, driver_id, start_timestamp, end_timestamp, daily_rate, region, dt) AS k
+  FROM assignment_changes),
+checks AS (
+  SELECT *, unnest([
+    CASE WHEN driver_id IS NULL THEN 'null_driver' END,
+    CASE WHEN daily_rate IS NULL THEN 'null_rate' END,
+    CASE WHEN region IS NULL THEN 'null_region' END,
+    CASE WHEN end_timestamp IS NOT NULL AND end_timestamp <= start_timestamp THEN 'end_not_after_start' END,
+    CASE WHEN k > 1 THEN 'repeated' END,
+    CASE WHEN dt > CAST(to_timestamp(coalesce(end_timestamp, start_timestamp)) AS DATE) THEN 'late' END]) AS "check"
+  FROM n)
+SELECT vin, driver_id, start_timestamp, end_timestamp, dt, "check" FROM checks WHERE "check" IS NOT NULL
+"""

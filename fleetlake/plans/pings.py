@@ -169,3 +169,35 @@ def driver_safety_monthly(spark: SparkSession, root: str) -> DataFrame:
                 count_true(F.col("is_restricted_zone")).alias("zone_pings"),
                 count_true(over | F.col("is_restricted_zone")).alias("violations")))
     return agg.withColumn("violation_rate", F.col("violations") / F.col("pings"))
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+INVALID_ZONES_SQL = r"""
+WITH f AS (SELECT *, CASE WHEN zone_name IS NOT NULL THEN lower(upper(regexp_replace(zone_name, '^\s+|\s+$', '', 'g'))) END AS k
+           FROM restricted_zones),
+d AS (SELECT k FROM f WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1),
+p AS (SELECT f.zone_ord, f.zone_name, unnest([
+  CASE WHEN min_lat IS NULL OR max_lat IS NULL OR min_long IS NULL OR max_long IS NULL THEN 'null_bound' END,
+  CASE WHEN min_lat > max_lat THEN 'lat_inverted' END,
+  CASE WHEN min_long > max_long THEN 'long_inverted' END,
+  CASE WHEN zone_name IS NULL OR regexp_replace(zone_name, '\s', '', 'g') = '' THEN 'no_name' END,
+  CASE WHEN f.k IN (SELECT k FROM d) THEN 'duplicate_name' END]) AS problem FROM f)
+SELECT zone_ord, problem, zone_name FROM p WHERE problem IS NOT NULL
+"""
+
+ZONE_OVERLAPS_SQL = """
+WITH u AS (SELECT * FROM restricted_zones WHERE min_lat IS NOT NULL AND max_lat IS NOT NULL AND min_long IS NOT NULL
+           AND max_long IS NOT NULL AND min_lat <= max_lat AND min_long <= max_long)
+SELECT a.zone_ord AS zone_ord_a, b.zone_ord AS zone_ord_b, a.zone_name AS zone_name_a, b.zone_name AS zone_name_b,
+       greatest(a.min_lat, b.min_lat) AS min_lat, least(a.max_lat, b.max_lat) AS max_lat,
+       greatest(a.min_long, b.min_long) AS min_long, least(a.max_long, b.max_long) AS max_long
+FROM u a JOIN u b ON a.zone_ord < b.zone_ord
+WHERE a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat AND a.min_long <= b.max_long AND b.min_long <= a.max_long
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT decode(value) AS raw_value, count(*) AS copies, min("timestamp") AS first_broker_time,
+       max("timestamp") AS last_broker_time
+FROM gps_messages WHERE value IS NOT NULL AND octet_length(value) > 0 GROUP BY value HAVING count(*) > 1
+"""

@@ -80,3 +80,15 @@ def zones_export(spark: SparkSession, root: str) -> DataFrame:
     zones = read_table(spark, root, "restricted_zones")
     write_zones(zones, run_folder(spark, "zones_export"), pretty=False)
     return zones_json(zones)
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+ROW_COUNTS_SQL = """
+SELECT 'vehicle_registry' AS feed, dt, count(*) AS rows FROM vehicle_registry GROUP BY dt
+UNION ALL SELECT 'assignment_changes', dt, count(*) FROM assignment_changes GROUP BY dt
+UNION ALL SELECT 'fuel_fills', dt, count(*) FROM fuel_fills GROUP BY dt
+UNION ALL SELECT 'maintenance_services', dt, count(*) FROM maintenance_services GROUP BY dt
+"""
+
+DATED_LANDING_SQL = "SELECT * FROM fuel_fills WHERE dt = DATE '2026-03-15'"
