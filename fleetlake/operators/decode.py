@@ -24,9 +24,17 @@ PING_COLUMNS = ["vin", "driver_id", "speed_kmph", "latitude", "longitude", "even
 
 
 def _parsed(raw: DataFrame, schema: str) -> DataFrame:
+    """Parse each value once.
+
+    The struct comes out of a one-element ``explode`` rather than a
+    projection: a filter on decoded fields then stays above the parse, where
+    it would otherwise be pushed below the projection with ``from_json``
+    inlined once per referenced field.
+    """
     text = F.col("value").cast("string")
-    parsed = F.when(is_json_object_text(text), F.from_json(text, schema))
-    return raw.select("*", text.alias("raw_value"), parsed.alias("_msg"))
+    with_text = raw.select("*", text.alias("raw_value"))
+    parsed = F.when(is_json_object_text(F.col("raw_value")), F.from_json(F.col("raw_value"), schema))
+    return with_text.select("*", F.explode(F.array(parsed)).alias("_msg"))
 
 
 def decode_gps(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ task. These helpers split each key into buckets that follow the sort order
 and only one row per bucket crosses bucket edges through a second, much
 smaller window per key. The result equals a single per-key window.
 
+Each helper reads its input twice (rows and per-bucket edges); callers pass
+inputs that are cheap to read again, cutting lineage with
+:func:`fleetlake.session.materialize` after expensive steps such as
+decoding.
+
 The ``bucket`` expression must never decrease along ``order``; rows with a
 null bucket sort first. ``order`` is a list of column names sorted ascending
 with nulls first; put a helper column ahead of a name to sort its nulls last.

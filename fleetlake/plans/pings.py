@@ -13,7 +13,7 @@ from fleetlake.operators.decode import (GPS_DECODE_COLUMNS, TELEMETRY_DECODE_COL
 from fleetlake.operators.quantiles import exact_median
 from fleetlake.operators.zones import invalid_zones, zone_overlaps
 from fleetlake.plans.common import gps, tagged_gps, zones
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.broker import publish
 from fleetlake.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def ingest_lag_daily(spark: SparkSession, root: str) -> DataFrame:
     """Broker lag per UTC event day: count, late (> 1 h), max and exact median."""
     p = gps(spark, root).where(F.col("event_timestamp").isNotNull())
     lag_us = F.unix_micros("broker_time") - F.unix_micros("event_timestamp")
-    p = p.select(F.to_date("event_timestamp").alias("event_date"), lag_us.alias("lag_us"))
+    p = materialize(p.select(F.to_date("event_timestamp").alias("event_date"), lag_us.alias("lag_us")))
     stats = p.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("lag_us") > LATE_SECONDS * 1_000_000, 1)).alias("late_messages"),

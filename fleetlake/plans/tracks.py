@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.operators import tracks as tr
 from fleetlake.plans.common import fills, gps, tagged_gps
+from fleetlake.session import materialize
 
 
 def points(spark: SparkSession, root: str) -> DataFrame:
-    return tr.track_points(gps(spark, root))
+    """Track points, materialized: every track job reads them several times."""
+    return materialize(tr.track_points(gps(spark, root)))
 
 
 def tagged_points(spark: SparkSession, root: str) -> DataFrame:
-    return tr.track_points(tagged_gps(spark, root), extra=["zone_ord", "zone_name"])
+    return materialize(tr.track_points(tagged_gps(spark, root), extra=["zone_ord", "zone_name"]))
 
 
 def gps_daily_distance(spark: SparkSession, root: str) -> DataFrame:

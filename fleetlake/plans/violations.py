@@ -11,7 +11,7 @@ from fleetlake.operators.history import asset_history, parse_assignments
 from fleetlake.operators.sequence import with_carried
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.plans.common import gps, tagged_gps, zones
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.tables import read_table
 
 TOP_DRIVERS = 10
@@ -85,8 +85,8 @@ def top_violating_drivers(spark: SparkSession, root: str) -> DataFrame:
 def violation_driver_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each violation with the driver and rate of the assignment version in
     force on its UTC day (an as-of lookup per vehicle, no range join)."""
-    v = (violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
-         .withColumn("event_date", F.to_date("event_timestamp")))
+    v = materialize(violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
+                    .withColumn("event_date", F.to_date("event_timestamp")))
     hist = asset_history(parse_assignments(read_table(spark, root, "daily_assignments"))) \
         .where(F.col("start_date").isNotNull())
     events = v.select("vin", F.col("event_date").alias("day"), F.lit(1).alias("_kind"),

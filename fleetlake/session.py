@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,3 +61,12 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/fleetlake/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` to the shared checkpoint folder now and read
+    it from there, so plans that read it several times do not redo the work
+    (for example decoding every message) and a lost executor does not force
+    a recomputation from the raw input."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
