@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import parse_day
@@ -127,7 +127,7 @@ def changes_as_rows(changes: DataFrame) -> DataFrame:
         "daily_rate", "region")
 
 
-def merge_versions(rows: DataFrame) -> DataFrame:
+def merge_versions(rows: DataFrame, balanced: bool = True, scope: list[str] | None = None) -> DataFrame:
     """History rows and change rows (timestamps) -> merged history.
 
     A version is (vin, driver_id, start, rate, region), nulls matching nulls;
@@ -135,8 +135,14 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     before their start vanish; per (vin, start) the highest rate wins (nulls
     last), then the smallest driver_id, then the smallest region (nulls last);
     each end is cut at the next kept start.
+
+    ``balanced`` spreads a vehicle's versions over tasks (for full rebuilds);
+    a small incremental merge can use one plain per-vehicle window instead.
+    ``scope`` columns split the rows into independent histories merged side
+    by side (for example one per as-of date).
     """
-    versions = (rows.groupBy("vin", "driver_id", "start_timestamp", "daily_rate", "region")
+    scope = list(scope or [])
+    versions = (rows.groupBy(*scope, "vin", "driver_id", "start_timestamp", "daily_rate", "region")
                 .agg(F.max("end_timestamp").alias("end_timestamp"))
                 .where(F.col("end_timestamp").isNull()
                        | (F.col("end_timestamp") > F.col("start_timestamp"))))
@@ -144,16 +150,20 @@ def merge_versions(rows: DataFrame) -> DataFrame:
                     (F.col("region"), "asc_nulls_last"))
     best = F.min(F.struct(key.alias("k"), *[F.col(c).alias(c) for c in
                                             ["driver_id", "daily_rate", "region", "end_timestamp"]]))
-    kept = (versions.groupBy("vin", "start_timestamp").agg(best.alias("w"))
-            .select("vin", "start_timestamp", "w.driver_id", "w.daily_rate", "w.region",
+    kept = (versions.groupBy(*scope, "vin", "start_timestamp").agg(best.alias("w"))
+            .select(*scope, "vin", "start_timestamp", "w.driver_id", "w.daily_rate", "w.region",
                     "w.end_timestamp"))
-    nxt = with_neighbor(kept, ["vin"], ["start_timestamp"], ["start_timestamp"],
-                        bucket=_month_bucket(F.col("start_timestamp")), prefix="next_", reverse=True)
+    if balanced:
+        nxt = with_neighbor(kept, scope + ["vin"], ["start_timestamp"], ["start_timestamp"],
+                            bucket=_month_bucket(F.col("start_timestamp")), prefix="next_", reverse=True)
+    else:
+        nxt = kept.withColumn("next_start_timestamp", F.lead("start_timestamp").over(
+            Window.partitionBy(*scope, "vin").orderBy("start_timestamp")))
     cut = nxt.withColumn("end_timestamp", F.least("end_timestamp", "next_start_timestamp"))
-    return with_status(cut, "end_timestamp").select(*MERGED_COLUMNS)
+    return with_status(cut, "end_timestamp").select(*scope, *MERGED_COLUMNS)
 
 
-def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(history: DataFrame, changes: DataFrame, balanced: bool = True) -> DataFrame:
     """Merge change rows (timestamps) into an existing merged history.
 
     Only vehicles present in the feed are recomputed; the others pass through
@@ -164,7 +174,7 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     touched = history.join(feed_vins, "vin", "left_semi").select(
         "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")
     merged = merge_versions(touched.unionByName(changes.select(
-        "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")))
+        "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")), balanced)
     return untouched.select(*MERGED_COLUMNS).unionByName(merged)
 
 

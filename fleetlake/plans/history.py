@@ -119,42 +119,59 @@ def history_merge(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(*MERGED_COLUMNS)
 
 
-def replay_history(spark: SparkSession, changes: DataFrame, folder: str) -> DataFrame:
-    """Merge the feed one landing date at a time, in date order.
+REPLAY_DATES_PER_JOB = 32
 
-    After each date the history is written to ``folder/dt=<date>``; a
-    restarted run resumes after the last date found there. Re-applying an
-    applied date changes nothing, because merging is idempotent.
+
+def replay_history(spark: SparkSession, changes: DataFrame, folder: str,
+                   dates_per_job: int = REPLAY_DATES_PER_JOB) -> DataFrame:
+    """Build the history one landing date at a time, in date order.
+
+    The history after date ``d`` re-merges every vehicle in ``d``'s feed from
+    all of its rows landed up to ``d``; other vehicles keep their history.
+    Dates are independent of each other's results, so a batch of dates runs
+    as one Spark job and is written partitioned by ``dt`` under
+    ``folder/from=<first date>`` (the vehicles touched on each date with
+    their full version list). A batch is committed with its ``_SUCCESS``
+    marker; a restarted run skips committed batches. Re-applying a date
+    gives the same history because merging is idempotent.
+
+    Returns the history after the last date: each vehicle's versions as of
+    its latest landing date.
     """
     dates = [r[0] for r in changes.select("dt").distinct().orderBy("dt").collect()]
-    done = _replayed_dates(spark, folder)
-    history = None
-    if done:
-        history = spark.read.parquet(f"{folder}/dt={max(done).isoformat()}")
-    for day in dates:
-        if done and day <= max(done):
+    done = set(_committed_batches(spark, folder))
+    rows = changes.select("dt", *[c for c in changes.columns if c != "dt"])
+    for i in range(0, len(dates), dates_per_job):
+        batch = dates[i:i + dates_per_job]
+        if batch[0] in done:
             continue
-        feed = changes_as_rows(changes.where(F.col("dt") == F.lit(day)))
-        if history is None:
-            nxt = merge_versions(feed)
-        else:
-            nxt = apply_changes(history, feed)
-        path = f"{folder}/dt={day.isoformat()}"
-        nxt.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(day,)], "dt date").write.mode("append").parquet(f"{folder}/_progress")
-        history = spark.read.parquet(path)
-    if history is None:
+        touched = (changes.where(F.col("dt").between(F.lit(batch[0]), F.lit(batch[-1])))
+                   .select("vin", F.col("dt").alias("as_of")).distinct())
+        scoped = (touched.join(rows, "vin").where(F.col("dt") <= F.col("as_of")).drop("dt"))
+        merged = merge_versions(_scoped_rows(scoped), scope=["as_of"])
+        (merged.withColumnRenamed("as_of", "dt").write.mode("overwrite").partitionBy("dt")
+         .parquet(f"{folder}/from={batch[0].isoformat()}"))
+    persisted = spark.read.option("basePath", folder).parquet(f"{folder}/from=*")
+    if not dates:
         return merge_versions(changes_as_rows(changes.limit(0)))
-    return history.select(*MERGED_COLUMNS)
+    latest = persisted.groupBy("vin").agg(F.max("dt").alias("dt"))
+    return persisted.join(latest, ["vin", "dt"]).select(*MERGED_COLUMNS)
+
+
+def _scoped_rows(scoped: DataFrame) -> DataFrame:
+    return scoped.select("as_of", "vin", "driver_id",
+                         F.timestamp_seconds(F.col("start_timestamp")).alias("start_timestamp"),
+                         F.timestamp_seconds(F.col("end_timestamp")).alias("end_timestamp"),
+                         "daily_rate", "region")
 
 
-def _replayed_dates(spark: SparkSession, folder: str) -> list[dt.date]:
-    """Dates whose history was completely written (recorded after each write)."""
+def _committed_batches(spark: SparkSession, folder: str) -> list[dt.date]:
+    """First dates of the batches whose write was committed (``_SUCCESS``)."""
     try:
-        progress = spark.read.parquet(f"{folder}/_progress")
+        markers = spark.read.format("binaryFile").load(f"{folder}/from=*/_SUCCESS").select("path").collect()
     except AnalysisException:
         return []
-    return sorted(r[0] for r in progress.collect())
+    return sorted(dt.date.fromisoformat(r.path.rsplit("/from=", 1)[1].split("/", 1)[0]) for r in markers)
 
 
 def history_replay_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ CASES = {
     "driver_assigned_days": (history.driver_assigned_days, history.DRIVER_ASSIGNED_DAYS_SQL),
     "history_merge": (history.history_merge, history.HISTORY_MERGE_SQL),
     "history_as_of": (history.history_as_of, history.HISTORY_AS_OF_SQL),
+    "history_replay_daily": (history.history_replay_daily, history.HISTORY_MERGE_SQL),
     "change_feed_emit": (history.change_feed_emit, history.CHANGE_FEED_EMIT_SQL),
     "region_rate_summary": (history.region_rate_summary, history.REGION_RATE_SUMMARY_SQL),
     "driver_concurrent_vehicles": (history.driver_concurrent_vehicles, history.DRIVER_CONCURRENT_VEHICLES_SQL),
@@ -45,3 +46,11 @@ CASES = {
 def test_job_matches_sql(name, spark, data_dir, duck_con):
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duck_con, sql)
+
+
+def test_replay_resumes_without_change(spark, data_dir, tmp_path):
+    changes = history.change_rows(spark, data_dir)
+    folder = str(tmp_path / "replay")
+    first = history.replay_history(spark, changes, folder)
+    again = history.replay_history(spark, changes, folder)
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
