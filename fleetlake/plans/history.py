@@ -131,8 +131,9 @@ def replay_history(spark: SparkSession, changes: DataFrame, folder: str,
     Dates are independent of each other's results, so a batch of dates runs
     as one Spark job and is written partitioned by ``dt`` under
     ``folder/from=<first date>`` (the vehicles touched on each date with
-    their full version list). A batch is committed with its ``_SUCCESS``
-    marker; a restarted run skips committed batches. Re-applying a date
+    their full version list). After a batch is written its first date is
+    recorded under ``folder/committed``; a restarted run skips recorded
+    batches. Re-applying a date
     gives the same history because merging is idempotent.
 
     Returns the history after the last date: each vehicle's versions as of
@@ -151,6 +152,7 @@ def replay_history(spark: SparkSession, changes: DataFrame, folder: str,
         merged = merge_versions(_scoped_rows(scoped), scope=["as_of"])
         (merged.withColumnRenamed("as_of", "dt").write.mode("overwrite").partitionBy("dt")
          .parquet(f"{folder}/from={batch[0].isoformat()}"))
+        spark.createDataFrame([(batch[0],)], "first_date date").write.mode("append").parquet(f"{folder}/committed")
     persisted = spark.read.option("basePath", folder).parquet(f"{folder}/from=*")
     if not dates:
         return merge_versions(changes_as_rows(changes.limit(0)))
@@ -166,12 +168,11 @@ def _scoped_rows(scoped: DataFrame) -> DataFrame:
 
 
 def _committed_batches(spark: SparkSession, folder: str) -> list[dt.date]:
-    """First dates of the batches whose write was committed (``_SUCCESS``)."""
+    """First dates of the batches whose history write completed."""
     try:
-        markers = spark.read.format("binaryFile").load(f"{folder}/from=*/_SUCCESS").select("path").collect()
+        return sorted(r[0] for r in spark.read.parquet(f"{folder}/committed").collect())
     except AnalysisException:
         return []
-    return sorted(dt.date.fromisoformat(r.path.rsplit("/from=", 1)[1].split("/", 1)[0]) for r in markers)
 
 
 def history_replay_daily(spark: SparkSession, root: str) -> DataFrame:
