@@ -85,8 +85,11 @@ def tag_zones(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: s
     Works on batch and streaming points; ``zones`` must be a batch DataFrame.
     """
     cells = zone_cells(zones, base)
-    levels = sorted(r[0] for r in cells.select("level").distinct().collect())
-    small = cells.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
+    # One small job reads the levels in use and the candidate row count that
+    # decides between a broadcast and a shuffled join.
+    meta = cells.agg(F.collect_set("level").alias("levels"), F.count(F.lit(1)).alias("rows")).first()
+    levels = sorted(meta["levels"])
+    small = meta["rows"] <= broadcast_max_rows
     out = points
     cand_cols = []
     for i, level in enumerate(levels):
