@@ -1,4 +1,4 @@
-"""Operators against straightforward reference computations on made-up rows."""
+"""Operators against straightforward computations on made-up rows."""
 
 from __future__ import annotations
 
