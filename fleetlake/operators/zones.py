@@ -184,3 +184,40 @@ def invalid_zones(zones: DataFrame) -> DataFrame:
     return (flagged.select("zone_ord", "zone_name", F.explode(problems).alias("problem"))
             .where(F.col("problem").isNotNull())
             .select("zone_ord", "problem", "zone_name"))
+
+
+CASE_WHEN_MAX_ZONES = 64
+
+
+def zone_check(lat: Column, lon: Column, zone_rows: list) -> Column:
+    """``struct(is_restricted_zone, zone_ord, zone_name)`` as one ordered
+    CASE WHEN over a short zone list (rows with zone_ord, zone_name and the
+    four bounds). Lower ``zone_ord`` is tested first; a null or NaN
+    coordinate matches nothing. The expression is code-generated with the
+    rest of the projection, so no join is needed."""
+    none = F.struct(F.lit(False).alias("is_restricted_zone"), F.lit(None).cast("int").alias("zone_ord"),
+                    F.lit(None).cast("string").alias("zone_name"))
+    expr = None
+    for z in sorted(zone_rows, key=lambda r: r["zone_ord"]):
+        if any(z[b] is None for b in BOUNDS) or z["min_lat"] > z["max_lat"] or z["min_long"] > z["max_long"]:
+            continue
+        inside = ((F.lit(z["min_lat"]) <= lat) & (lat <= F.lit(z["max_lat"]))
+                  & (F.lit(z["min_long"]) <= lon) & (lon <= F.lit(z["max_long"])))
+        hit = F.struct(F.lit(True).alias("is_restricted_zone"), F.lit(z["zone_ord"]).cast("int").alias("zone_ord"),
+                       F.lit(z["zone_name"]).cast("string").alias("zone_name"))
+        expr = F.when(inside, hit) if expr is None else expr.when(inside, hit)
+    return none if expr is None else expr.otherwise(none)
+
+
+def tag_zones_inline(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: str = "longitude",
+                     max_zones: int = CASE_WHEN_MAX_ZONES) -> DataFrame:
+    """The small-list form of :func:`tag_zones`: the zone list (checked to
+    hold at most ``max_zones`` rows) is read once and compiled into the plan
+    as a CASE WHEN; longer lists use the grid join."""
+    rows = zones.limit(max_zones + 1).collect()
+    if len(rows) > max_zones:
+        return tag_zones(points, zones, lat, lon)
+    check = zone_check(F.col(lat), F.col(lon), [r.asDict() for r in rows])
+    return (points.withColumn("_zone_check", check)
+            .select(*points.columns, "_zone_check.is_restricted_zone", "_zone_check.zone_ord",
+                    "_zone_check.zone_name"))

@@ -13,7 +13,7 @@ from fleetlake.operators.history import (HISTORY_COLUMNS, MERGED_COLUMNS, apply_
                                          merge_versions, parse_assignments, quarantine_changes)
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.landing import land, read_landed
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import overwrite_table, read_table
 
 YEAR = 2026
 EMIT_DATE = dt.date(2026, 6, 1)
@@ -41,7 +41,7 @@ def asset_history_job(spark: SparkSession, root: str) -> DataFrame:
     Shows a 50-row preview of what was written.
     """
     table = run_folder(spark, "asset_history")
-    rebuilt_history(spark, root).write.mode("overwrite").parquet(table)
+    overwrite_table(rebuilt_history(spark, root), table)
     written = spark.read.parquet(table).select(*HISTORY_COLUMNS)
     preview(written, [F.col("vin").asc(), F.col("start_date").asc_nulls_first()]).show(PREVIEW_ROWS,
                                                                                        truncate=False)

@@ -12,7 +12,7 @@ from fleetlake.operators.maintenance import maintenance_calendar
 from fleetlake.operators.registry import registry_snapshot
 from fleetlake.plans.history import merged_history
 from fleetlake.session import run_folder, use_utc
-from fleetlake.sources.landing import land, read_landed
+from fleetlake.sources.landing import land, land_counted, read_landed
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.zones_json import write_zones, zones_json
 
@@ -53,10 +53,7 @@ def publish_day(spark: SparkSession, root: str, landing: str, run_date: dt.date,
                                                              run_date.year)
     if with_zones:
         write_zones(read_table(spark, root, "restricted_zones"), f"{landing}/restricted_zones")
-    counts = []
-    for name, df in feeds.items():
-        land(df, landing, name, run_date)
-        counts.append((name, run_date, read_landed(spark, landing, name, run_date).count()))
+    counts = [(name, run_date, land_counted(df, landing, name, run_date)) for name, df in feeds.items()]
     return spark.createDataFrame(counts, "feed string, dt date, rows bigint")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,14 @@ def land(df: DataFrame, root: str, asset: str, run_date: dt.date | None = None)
     return df
 
 
+def land_counted(df: DataFrame, root: str, asset: str, run_date: dt.date) -> int:
+    """Land one run date (see :func:`land`) and return the rows written,
+    counted by an observation during the write instead of a second pass."""
+    seen = Observation(f"landed_{asset}")
+    land(df.observe(seen, F.count(F.lit(1)).alias("rows")), root, asset, run_date)
+    return int(seen.get.get("rows", 0))
+
+
 def read_landed(spark: SparkSession, root: str, asset: str, run_date: dt.date | None = None,
                 schema: str | StructType | None = None) -> DataFrame:
     """Read a landed asset, optionally one date only (a partition filter, so

@@ -26,3 +26,14 @@ def stream_glob(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Replace a table in full. ``target`` is a path for file formats or a
+    table name for connectors (for example a warehouse), whose settings go in
+    ``options``."""
+    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
+    if fmt in ("parquet", "orc", "json", "csv", "text"):
+        writer.save(target)
+    else:
+        writer.option("table", target).save()
