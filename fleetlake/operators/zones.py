@@ -110,11 +110,16 @@ def tag_zones(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: s
                           F.lit(None).cast("string").alias("zone_name"))
     candidates = cand_cols[0] if len(cand_cols) == 1 else F.concat(*cand_cols)
     la, lo = F.col(lat), F.col(lon)
-    hits = F.filter(candidates, lambda z: (z["min_lat"] <= la) & (la <= z["max_lat"])
-                    & (z["min_long"] <= lo) & (lo <= z["max_long"]))
-    first = F.array_min(hits)
+
+    def contains(z: Column) -> Column:
+        return (z["min_lat"] <= la) & (la <= z["max_lat"]) & (z["min_long"] <= lo) & (lo <= z["max_long"])
+
+    # The flag is a short-circuiting exists(): filters on it (pushed down by
+    # the optimizer) never build the match list; the winner is picked only
+    # for rows that are kept.
+    first = F.array_min(F.filter(candidates, contains))
     return (out.withColumn("_zone_hit", first)
-            .select(*keep, F.col("_zone_hit").isNotNull().alias("is_restricted_zone"),
+            .select(*keep, F.exists(candidates, contains).alias("is_restricted_zone"),
                     F.col("_zone_hit.zone_ord").alias("zone_ord"),
                     F.col("_zone_hit.zone_name").alias("zone_name")))
 

@@ -9,6 +9,7 @@ from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.operators import tracks as tr
 from fleetlake.plans.common import fills, gps, tagged_gps
 from fleetlake.session import materialize
+from fleetlake.sources.tables import read_table
 
 
 def points(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +68,23 @@ def vehicle_daily_summary(spark: SparkSession, root: str) -> DataFrame:
             .select("vin", "event_date", "points", "distance_km", "first_seen", "last_seen", "max_speed_kmph",
                     "overspeed_points", "zone_points", F.coalesce("fills", F.lit(0)).alias("fills"),
                     F.coalesce("fuel_litres", F.lit(0.0)).alias("fuel_litres")))
+
+
+def fleet_utilization_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, how many registered vehicles sent at least one usable
+    position, out of all registered vehicles, and the share."""
+    active = (points(spark, root).select("vin", F.to_date("event_timestamp").alias("event_date")).distinct())
+    registered = read_table(spark, root, "vehicle_registry").select("vin").distinct()
+    fleet_size = registered.count()
+    used = active.join(registered, "vin", "left_semi")
+    return (used.groupBy("event_date").agg(F.count(F.lit(1)).alias("active_vehicles"))
+            .withColumn("registered_vehicles", F.lit(fleet_size).cast("bigint"))
+            .withColumn("utilization", F.col("active_vehicles") / F.col("registered_vehicles")))
+
+
+def zone_entries_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Zone entries per restricted zone and UTC day, with distinct vehicles."""
+    entries = tr.zone_entries(tagged_points(spark, root))
+    return (entries.groupBy("zone_ord", F.to_date("entered_at").alias("event_date"))
+            .agg(F.first("zone_name").alias("zone_name"), F.count(F.lit(1)).alias("entries"),
+                 F.count_distinct("vin").alias("vehicles")))

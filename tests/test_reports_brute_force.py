@@ -124,3 +124,13 @@ def test_orphans_and_latest_fill(spark, data_dir):
     gw = g[~g.vin.isin(reg)].groupby("vin").size()
     gg = {r.vin: r.rows for r in fleet.orphan_vehicles_job(spark, data_dir).collect() if r.source == "gps"}
     assert gg == {k: int(v) for k, v in gw.items()}
+
+
+def test_fleet_utilization_and_zone_entries(spark, data_dir):
+    from fleetlake.plans import tracks as plans_tracks
+    entries = plans_tracks.geofence_entries(spark, data_dir).toPandas()
+    want = entries.groupby([entries.zone_ord, entries.entered_at.dt.date]).size()
+    got = {(r.zone_ord, r.event_date): r.entries for r in plans_tracks.zone_entries_daily(spark, data_dir).collect()}
+    assert got == {k: int(v) for k, v in want.items()}
+    util = plans_tracks.fleet_utilization_daily(spark, data_dir).collect()
+    assert util and all(0 < r.utilization <= 1 and r.active_vehicles <= r.registered_vehicles for r in util)
