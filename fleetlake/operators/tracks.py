@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.flags import is_overspeeding, non_nan
 from fleetlake.functions.geo import haversine_km, valid_position
 from fleetlake.operators.sequence import with_neighbor, with_running_sum
+from fleetlake.session import materialize
 
 TRACK_ORDER = ["event_timestamp", "latitude", "longitude", "_speed_null", "speed_kmph"]
 BUCKET_SECONDS = 900
@@ -80,7 +81,9 @@ def _runs(points: DataFrame, member: Column, same_run: Column, carry: list[str])
     """
     prev = with_previous_point(points.withColumn("_member", member), ["event_timestamp", "_member"] + carry)
     start = F.col("_member") & ~F.coalesce(F.col("prev__member") & same_run, F.lit(False))
-    numbered = with_running_sum(prev.withColumn("_start", F.when(start, 1).otherwise(0)),
+    # The running sum reads its input twice; materialize the flagged points once.
+    flagged = materialize(prev.withColumn("_start", F.when(start, 1).otherwise(0)))
+    numbered = with_running_sum(flagged,
                                 ["vin"], TRACK_ORDER, {"run": F.col("_start")}, bucket=time_bucket())
     return numbered.where(F.col("_member"))
 

@@ -12,10 +12,21 @@ from fleetlake.session import use_utc
 from fleetlake.sources.tables import read_table
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per core.
+
+    A large table already scans as many splits as the cluster has cores and
+    is returned as is; a table stored as a few unsplittable files (one row
+    group each) is spread round-robin first, a small shuffle of raw bytes.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def gps(spark: SparkSession, root: str) -> DataFrame:
     """Decoded GPS pings (one row per message)."""
     use_utc(spark)
-    return decode_gps(read_table(spark, root, "gps_messages"))
+    return decode_gps(spread(spark, read_table(spark, root, "gps_messages")))
 
 
 def zones(spark: SparkSession, root: str) -> DataFrame:

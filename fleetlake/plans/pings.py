@@ -12,7 +12,7 @@ from fleetlake.operators.decode import (GPS_DECODE_COLUMNS, TELEMETRY_DECODE_COL
                                         ping_quarantine, unify_pings)
 from fleetlake.operators.quantiles import exact_median
 from fleetlake.operators.zones import invalid_zones, zone_overlaps
-from fleetlake.plans.common import gps, tagged_gps, zones
+from fleetlake.plans.common import gps, spread, tagged_gps, zones
 from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.broker import publish
 from fleetlake.sources.tables import read_table
@@ -29,14 +29,15 @@ def gps_decode(spark: SparkSession, root: str) -> DataFrame:
 def telemetry_decode(spark: SparkSession, root: str) -> DataFrame:
     """Every telemetry message decoded into its six columns (time as text)."""
     use_utc(spark)
-    return decode_telemetry(read_table(spark, root, "telemetry_messages")).select(*TELEMETRY_DECODE_COLUMNS)
+    return decode_telemetry(spread(spark, read_table(spark, root, "telemetry_messages"))).select(
+        *TELEMETRY_DECODE_COLUMNS)
 
 
 def ping_unified(spark: SparkSession, root: str) -> DataFrame:
     """Pings of both producer formats in one canonical table."""
     use_utc(spark)
-    return unify_pings(read_table(spark, root, "gps_messages"),
-                       read_table(spark, root, "telemetry_messages")).select(*UNIFIED_COLUMNS)
+    return unify_pings(spread(spark, read_table(spark, root, "gps_messages")),
+                       spread(spark, read_table(spark, root, "telemetry_messages"))).select(*UNIFIED_COLUMNS)
 
 
 def zone_lookup(spark: SparkSession, root: str) -> DataFrame:

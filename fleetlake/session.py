@@ -63,10 +63,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/fleetlake/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write ``df`` to the shared checkpoint folder now and read
-    it from there, so plans that read it several times do not redo the work
-    (for example decoding every message) and a lost executor does not force
-    a recomputation from the raw input."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage: write ``df`` as a parquet table in a new folder under the
+    shared checkpoint folder and read it back.
+
+    Plans that read the result several times then do not redo the work (for
+    example decoding every message), and a lost executor does not force a
+    recomputation from the raw input. Unlike ``checkpoint()`` on data that is
+    not cached, the input is computed once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
