@@ -54,21 +54,3 @@ def is_json_object_text(raw_text: Column) -> Column:
     """True when the text is shaped as a single JSON object."""
     trimmed = F.trim(raw_text)
     return trimmed.startswith("{") & trimmed.endswith("}")
-
-
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
-def timestamp_to_epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of an instant (sessions run in UTC)."""
-    return F.to_date(ts)
-
-
-def month_start(ts_or_date: Column) -> Column:
-    """First day of the UTC month."""
-    return F.trunc(F.to_date(ts_or_date), "month")

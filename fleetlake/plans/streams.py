@@ -10,6 +10,8 @@ DataFrame. On a cluster the same jobs read Kafka through
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS
@@ -21,20 +23,25 @@ from fleetlake.streaming import jobs
 from fleetlake.streaming.sinks import read_appended, read_upserted
 
 
+LOG = logging.getLogger("fleetlake.streams")
+
+
 def _run(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
 
 
+def _log_batch(batch_id: int, rows: int) -> None:
+    LOG.info("violations micro-batch %d: %d rows written", batch_id, rows)
+
+
 def safety_violations_stream(spark: SparkSession, root: str) -> DataFrame:
     """The violation job as a stream, appending facts to the violations table."""
     use_utc(spark)
     folder = run_folder(spark, "violations_stream")
-    written: list[tuple[int, int]] = []
     messages = read_message_files(spark, table_path(root, "gps_messages"))
     _run(jobs.violations_stream(messages, read_table(spark, root, "restricted_zones"), f"{folder}/table",
-                                f"{folder}/checkpoint", report=lambda b, n: written.append((b, n)),
-                                available_now=True))
+                                f"{folder}/checkpoint", report=_log_batch, available_now=True))
     return read_appended(spark, f"{folder}/table", FACT_COLUMNS)
 
 
