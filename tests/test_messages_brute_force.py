@@ -73,3 +73,17 @@ def test_latest_position(spark, data_dir):
     got = {r.vin: (pd.Timestamp(r.event_timestamp), r.latitude, r.longitude, r.source)
            for r in pings.latest_position(spark, data_dir).collect()}
     assert got == want
+
+
+def test_unified_and_telemetry_violations(spark, data_dir):
+    u = pings.ping_unified(spark, data_dir)
+    gps_n = spark.read.parquet(f"{data_dir}/gps_messages.parquet").count()
+    tel = spark.read.parquet(f"{data_dir}/telemetry_messages.parquet")
+    assert u.where(F.col("source") == "gps").count() == gps_n
+    assert u.where(F.col("source") == "telemetry").count() == tel.count()
+    from fleetlake.plans import violations
+    t = u.where(F.col("source") == "telemetry").toPandas()
+    facts = violations.telemetry_violations_batch(spark, data_dir)
+    over = t.speed_kmph.map(lambda s: s is not None and not math.isnan(s) and s > 110)
+    assert facts.where(F.col("is_overspeeding")).count() == int(over.sum())
+    assert facts.where(~F.col("is_violation")).count() == 0
