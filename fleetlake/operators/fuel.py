@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.sequence import with_neighbor, with_running_sum
+from fleetlake.session import materialize
 
 FILL_COLUMNS = ["transaction_id", "vin", "fueled_at", "fuel_liters", "fuel_cost", "odometer_km", "dt"]
 TOLERANCE = "0.12"
@@ -78,13 +79,14 @@ def rolling_efficiency(efficiency: DataFrame, fills: int = ROLLING_FILLS) -> Dat
     ``fills`` rows back fetched by an equi-join on (vin, row number), so no
     task ever holds a whole vehicle.
     """
-    m = efficiency.where(F.col("km_per_litre").isNotNull()).select(
+    m = materialize(efficiency.where(F.col("km_per_litre").isNotNull()).select(
         "transaction_id", "vin", "fueled_at",
         F.col("distance_km").cast("decimal(20,1)").alias("_d"),
-        F.col("fuel_liters").cast("decimal(20,2)").alias("_l"))
-    summed = with_running_sum(m, ["vin"], ["fueled_at", "transaction_id"],
-                              {"_idx": F.lit(1), "_sd": F.col("_d"), "_sl": F.col("_l")},
-                              bucket=_day_bucket())
+        F.col("fuel_liters").cast("decimal(20,2)").alias("_l")))
+    # Both the running sums and the self-join read their input twice.
+    summed = materialize(with_running_sum(m, ["vin"], ["fueled_at", "transaction_id"],
+                                          {"_idx": F.lit(1), "_sd": F.col("_d"), "_sl": F.col("_l")},
+                                          bucket=_day_bucket()))
     back = summed.select(F.col("vin").alias("_b_vin"), (F.col("_idx") + fills).alias("_b_idx"),
                          F.col("_sd").alias("_b_sd"), F.col("_sl").alias("_b_sl"))
     j = summed.join(back, (F.col("vin") == F.col("_b_vin")) & (F.col("_idx") == F.col("_b_idx")), "left")

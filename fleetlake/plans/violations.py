@@ -87,8 +87,8 @@ def violation_driver_attribution(spark: SparkSession, root: str) -> DataFrame:
     force on its UTC day (an as-of lookup per vehicle, no range join)."""
     v = materialize(violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
                     .withColumn("event_date", F.to_date("event_timestamp")))
-    hist = asset_history(parse_assignments(read_table(spark, root, "daily_assignments"))) \
-        .where(F.col("start_date").isNotNull())
+    hist = materialize(asset_history(parse_assignments(read_table(spark, root, "daily_assignments")))
+                       .where(F.col("start_date").isNotNull()))
     events = v.select("vin", F.col("event_date").alias("day"), F.lit(1).alias("_kind"),
                       "event_timestamp", "speed_kmph", "is_overspeeding", "zone_name",
                       F.col("driver_id").alias("reported_driver_id"),
