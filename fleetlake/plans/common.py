@@ -19,8 +19,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     is returned as is; a table stored as a few unsplittable files (one row
     group each) is spread round-robin first, a small shuffle of raw bytes.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def gps(spark: SparkSession, root: str) -> DataFrame:

@@ -48,16 +48,25 @@ def shared_folder(spark: SparkSession) -> str:
     when neither is set, as in a local test session, a fresh local folder is
     created and registered so that later calls agree.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FOLDER.get("path")
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         folder = tempfile.mkdtemp(prefix="fleetlake-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
+        _LOCAL_FOLDER["path"] = folder
+        try:
+            spark.sparkContext.setCheckpointDir(folder)
+        except Exception:
+            pass
     return folder.rstrip("/")
 
 
+_LOCAL_FOLDER: dict[str, str] = {}
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/fleetlake/{name}/{uuid.uuid4().hex}"
