@@ -232,15 +232,15 @@ def quarantine_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("end_timestamp").isNotNull() & (F.col("end_timestamp") <= F.col("start_timestamp")),
                F.lit("end_not_after_start")),
         F.when(F.col("dt") > F.to_date(F.timestamp_seconds(change_time)), F.lit("late")))
-    per_row = counted.withColumn("_checks", F.filter(checks, lambda c: c.isNotNull()))
+    per_row = counted.withColumn("_failed", F.filter(checks, lambda c: c.isNotNull()))
     # Checks on the row's own values fail for every copy; 'repeated' fails for all copies but one.
     own = (per_row.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"),
-                          "_checks")
-           .select(*cols, F.explode("_checks").alias("check")))
+                          "_failed")
+           .select(*cols, F.explode("_failed").alias("check")))
     repeated = (per_row.where(F.col("_copies") > 1)
                 .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))).alias("_i"))
                 .select(*cols, F.lit("repeated").alias("check")))
     failures = own.unionByName(repeated).select(
         "vin", "driver_id", "start_timestamp", "end_timestamp", "dt", "check")
-    clean = per_row.where(F.size("_checks") == 0).select(*cols)
+    clean = per_row.where(F.size("_failed") == 0).select(*cols)
     return failures, clean
