@@ -222,7 +222,7 @@ WINDOW w AS (PARTITION BY vin ORDER BY fueled_at, transaction_id ROWS BETWEEN 4
 """
 
 FUEL_COST_MONTHLY_SQL = "WITH" + DEDUP_SQL + """
-SELECT vin, CAST(date_trunc('month', fueled_at) AS DATE) AS month, count(*) AS fills,
+SELECT vin, CAST(date_trunc('month', timezone('UTC', fueled_at)) AS DATE) AS month, count(*) AS fills,
        coalesce(sum(fuel_liters), 0) AS litres, coalesce(sum(fuel_cost), 0) AS cost,
        sum(CASE WHEN fuel_cost IS NOT NULL AND fuel_liters > 0 THEN fuel_cost END)
          / sum(CASE WHEN fuel_cost IS NOT NULL AND fuel_liters > 0 THEN fuel_liters END) AS cost_per_litre
@@ -255,7 +255,7 @@ FROM d WHERE delta_km < 0 OR delta_km > 3000
 """
 
 MODEL_EFFICIENCY_MONTHLY_SQL = "WITH" + EFFICIENCY_SQL + """
-SELECT s.model, CAST(date_trunc('month', e.fueled_at) AS DATE) AS month, count(*) AS fills,
+SELECT s.model, CAST(date_trunc('month', timezone('UTC', e.fueled_at)) AS DATE) AS month, count(*) AS fills,
        sum(e.distance_km) / sum(e.fuel_liters) AS avg_kmpl, count(*) FILTER (WHERE e.is_flagged) AS flagged,
        any_value(s.baseline_kmpl) AS baseline_kmpl
 FROM eff e JOIN snapshot s ON e.vin = s.vin

@@ -354,7 +354,7 @@ FROM merged WHERE start_timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND st
 """
 
 REGION_RATE_SUMMARY_SQL = "WITH" + MERGED_HISTORY_SQL + """
-SELECT region, CAST(date_trunc('month', start_timestamp) AS DATE) AS month, count(*) AS versions,
+SELECT region, CAST(date_trunc('month', timezone('UTC', start_timestamp)) AS DATE) AS month, count(*) AS versions,
        count(daily_rate) AS priced, avg(daily_rate) AS avg_rate, min(daily_rate) AS min_rate, max(daily_rate) AS max_rate
 FROM merged GROUP BY ALL
 """
@@ -380,7 +380,7 @@ checks AS (
     CASE WHEN region IS NULL THEN 'null_region' END,
     CASE WHEN end_timestamp IS NOT NULL AND end_timestamp <= start_timestamp THEN 'end_not_after_start' END,
     CASE WHEN k > 1 THEN 'repeated' END,
-    CASE WHEN dt > CAST(to_timestamp(coalesce(end_timestamp, start_timestamp)) AS DATE) THEN 'late' END]) AS "check"
+    CASE WHEN dt > CAST(timezone('UTC', to_timestamp(coalesce(end_timestamp, start_timestamp))) AS DATE) THEN 'late' END]) AS "check"
   FROM n)
 SELECT vin, driver_id, start_timestamp, end_timestamp, dt, "check" FROM checks WHERE "check" IS NOT NULL
 """
