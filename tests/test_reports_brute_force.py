@@ -134,3 +134,38 @@ def test_fleet_utilization_and_zone_entries(spark, data_dir):
     assert got == {k: int(v) for k, v in want.items()}
     util = plans_tracks.fleet_utilization_daily(spark, data_dir).collect()
     assert util and all(0 < r.utilization <= 1 and r.active_vehicles <= r.registered_vehicles for r in util)
+
+
+def test_state_seed(spark, data_dir):
+    state = {r.vin: r for r in fleet.vehicle_state(spark, data_dir).collect()}
+    seeded = {r.vin: r for r in fleet.state_seed(spark, data_dir).collect()}
+    registered = {r.vin for r in spark.read.parquet(f"{data_dir}/vehicle_registry.parquet").select("vin").collect()}
+    assert set(seeded) == set(state) | registered
+    for vin, r in seeded.items():
+        if vin in state:
+            assert not r.seeded and r.driver_id == state[vin].driver_id and r.odometer_km == state[vin].odometer_km
+        else:
+            assert r.seeded and r.driver_id is None and r.start_timestamp is None
+
+
+def test_vehicle_daily_summary(spark, data_dir, decoded):
+    d = decoded[decoded.vin.notna() & decoded.event_timestamp.notna()
+                & np.isfinite(decoded.latitude.astype(float)) & np.isfinite(decoded.longitude.astype(float))
+                & decoded.latitude.between(-90, 90) & decoded.longitude.between(-180, 180)]
+    d = d.drop_duplicates(["vin", "event_timestamp", "latitude", "longitude", "speed_null", "speed_kmph"]).copy()
+    d["day"] = d.event_timestamp.dt.date
+    d["over"] = _over(d)
+    want = d.groupby(["vin", "day"]).agg(points=("over", "size"), over=("over", "sum"),
+                                         zone=("zone_ord", lambda s: int(s.notna().sum())),
+                                         first=("event_timestamp", "min"), last=("event_timestamp", "max"))
+    fills = fleet.fuel_dedup(spark, data_dir).where(F.col("fueled_at").isNotNull()).toPandas()
+    fills["day"] = fills.fueled_at.dt.date
+    fuel = fills.groupby(["vin", "day"]).agg(n=("fuel_liters", "size"), l=("fuel_liters", "sum"))
+    got = {(r.vin, r.event_date): r for r in tracks.vehicle_daily_summary(spark, data_dir).collect()}
+    assert set(got) == set(want.index)
+    for key, w in want.iterrows():
+        g = got[key]
+        assert (g.points, g.overspeed_points, g.zone_points) == (w.points, w.over, w.zone)
+        assert pd.Timestamp(g.first_seen) == w["first"] and pd.Timestamp(g.last_seen) == w["last"]
+        n, litres = (fuel.loc[key].n, fuel.loc[key].l) if key in fuel.index else (0, 0.0)
+        assert g.fills == n and g.fuel_litres == pytest.approx(litres)
