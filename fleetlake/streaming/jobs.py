@@ -102,7 +102,11 @@ def speeding_alerts(messages: DataFrame, table: str, checkpoint: str, minutes: i
                     min_points: int = 3, available_now: bool = False) -> StreamingQuery:
     """(vin, window) alerts with at least ``min_points`` distinct over-limit
     track points in an event-time window; each window keeps one row, updated
-    as points arrive, and its state is dropped after four days of lateness."""
+    as points arrive, and its state is dropped after four days of lateness.
+
+    Repeats are removed by keeping the window's points as a set, so the state
+    of one (vehicle, window) is bounded by what one vehicle can send in
+    ``minutes``, not by the size of the stream."""
     d = decode_gps(messages)
     pts = d.where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull()
                   & valid_position(F.col("latitude"), F.col("longitude"))
@@ -150,6 +154,10 @@ def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, che
     micro-batch are taken in event-time order and a point moving into a zone
     from no zone or another zone emits an entry. A point older than the
     vehicle's last point cannot reorder the past and is skipped.
+
+    The state is one row per vehicle; the rows handed to one vehicle's
+    function are that vehicle's share of one micro-batch, bounded by
+    ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger`` on the source.
     """
     d = decode_gps(messages)
     pts = d.where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull()
