@@ -15,7 +15,9 @@ row. The lookup is an equi-join on grid cells instead of a range join:
   and the smallest ``zone_ord`` wins.
 
 The candidate table is broadcast when its row count is under a checked limit
-and shuffled otherwise, so the same plan serves a few zones or millions.
+and shuffled otherwise, so the same plan serves a few zones or millions. A
+short list (at most 64 zones) can instead be compiled into one ordered
+CASE WHEN with :func:`tag_zones_inline`, which needs no join at all.
 """
 
 from __future__ import annotations
