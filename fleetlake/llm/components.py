@@ -1,0 +1,36 @@
+"""Connected components of a large graph by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlake.session import materialize
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node that has a link; links are (a, b) rows.
+
+    Each turn hangs the larger neighbours of a node, and then the node itself,
+    on its smallest neighbour, until every component is a star round its
+    smallest node. Turns grow with the logarithm of a component's width. The
+    edges of each turn are written to the shared folder, so a lost executor
+    repeats one turn at most, and no component is gathered in one place.
+    """
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = materialize(edges, "links"), None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1000003)).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                edges.select("b", "b").distinct())
+        before = state
+        both = edges.union(edges.select("b", "a"))
+        large = both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = _lowest(large)
+        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low)
+        edges = materialize(small.where("a <> b").distinct(), "links")
