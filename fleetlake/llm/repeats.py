@@ -12,9 +12,11 @@ Finding them is suffix sorting cut down to what equality of 400 bytes needs:
    One that occurs once settles all windows that share it: they are unique.
 3. Name again, longer. The stretch of text covered by the windows of a sample
    gets a name too. Where all stretches of a sample agree, all are repeated.
-4. Merge the rest. Only where a repeat begins or ends do stretches disagree. The
-   windows of each distinct stretch are then named one by one, and sorting those
-   names puts equal prefixes side by side.
+4. Merge the rest. Only where a repeat begins or ends do stretches disagree. Each
+   distinct one is taken apart into groups of neighbouring windows, which are
+   settled in the same way: by what the windows of a group have in common and by
+   all that they cover. The windows of the few groups left are named one by one,
+   and equal names are equal windows.
 
 Steps 1 to 3 move a few bytes per kilobyte of text, and thousands of copies of a
 passage are compared once. Matches never cross documents.
@@ -41,6 +43,7 @@ from fleetlake.session import materialize
 
 WINDOW = 400
 GRAM = 100
+GROUPS = 10
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = 22
@@ -78,73 +81,125 @@ def _samples(data: np.ndarray, window: int, gram: int, powers: tuple[np.ndarray,
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
+def _name(text: bytes, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text, seed) - (1 << 63)
+
+
 def stretches(text: bytes, window: int, gram: int,
-              powers: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, int, bytes]]:
-    """(first, last, sample, name): runs of window starts that share a sample, named by the text they cover."""
+              powers: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(first, last, at, sample, name): runs of window starts that share a sample.
+
+    ``at`` is the position sampled, ``sample`` its name, and ``name`` that of all
+    the text which the windows of the run cover.
+    """
     data = np.frombuffer(text, dtype=np.uint8)
     for start in range(0, len(text) - window + 1, _BLOCK):
         samples = _samples(data[start:start + _BLOCK + window - 1], window, gram, powers)
         cuts = np.flatnonzero(samples[1:] != samples[:-1]) + 1
         firsts = np.concatenate(([0], cuts))
         lasts = np.concatenate((cuts, [len(samples)])) - 1
-        names = (samples[firsts] >> np.uint64(_POSITION_BITS)).astype(np.int64)
-        for first, last, sample in zip((firsts + start).tolist(), (lasts + start).tolist(), names.tolist()):
-            yield first, last, sample, xxhash.xxh3_128_digest(text[first:last + window])
+        found = samples[firsts]
+        at = (found & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64) + start
+        names = (found >> np.uint64(_POSITION_BITS)).astype(np.int64)
+        for first, last, *sample in zip((firsts + start).tolist(), (lasts + start).tolist(), at.tolist(), names.tolist()):
+            yield first, last, *sample, _name(text[first:last + window])
+
+
+def groups(first: int, last: int, at: int, window: int, gram: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(number, begin, end, low, high): windows low to high have bytes begin to end in common.
+
+    Windows of a stretch are grouped by how far before the sample they start, so
+    equal windows of two stretches fall into groups of the same number.
+    """
+    step = -(-(window - gram + 1) // GROUPS)
+    for number in range((at - last) // step, (at - first) // step + 1):
+        yield (number, at - number * step, at - (number + 1) * step + 1 + window,
+               max(first, at - (number + 1) * step + 1), min(last, at - number * step))
+
+
+def _settled(rows: DataFrame, common: str, whole: str, one: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose windows are all repeated, and what must be looked at more closely.
+
+    Rows that share ``common`` may hold equal windows; rows that share ``whole`` as
+    well do so throughout. Of those that share only the first, the second result
+    has one for each distinct ``whole``: its column ``one`` and whether it is alone.
+    """
+    shared = rows.groupBy(common).agg(F.count("*").alias("n"), (F.min(whole) != F.max(whole)).alias("mixed")).where(
+        "n > 1").drop("n")
+    tied = materialize(rows.join(shared, common), "repeats")
+    distinct = materialize(tied.where("mixed").groupBy(common, whole).agg(
+        F.count("*").alias("n"), F.min(one).alias(one)), "repeats")
+    settled = tied.where("not mixed").drop("mixed").unionByName(tied.where("mixed").drop("mixed").join(
+        distinct.where("n > 1").select(common, whole), [common, whole]))
+    return settled, distinct.select(f"{one}.*", (F.col("n") == 1).alias("alone"))
+
+
+def _rows(values: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*values) if values else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
 def repeated_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """(doc, spans): per document the ranges [first, last] of starts of repeated windows."""
-    texts = bodies(docs, id_col, text_col)
-    doc_type = texts.schema["doc"].dataType.simpleString()
-
+    """(text_key, spans): per document the ranges [first, last] of starts of repeated windows."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _powers()
         for batch in batches:
-            rows, found = [], []
-            for i, body in enumerate(batch.column(1)):
-                if len(body.as_buffer()) >= window:
-                    for stretch in stretches(body.as_py(), window, gram, powers):
-                        rows.append(i)
-                        found.append(stretch)
-            first, last, gram_name, name = zip(*found) if found else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int32())), pa.array(first, pa.int32()),
-                 pa.array(last, pa.int32()), pa.array(gram_name, pa.int64()), pa.array(name, pa.binary())],
-                ["doc", "first", "last", "sample", "name"])
-
-    found = materialize(texts.where(F.length("body") >= window).mapInArrow(
-        sample, f"doc {doc_type}, first int, last int, sample long, name binary"), "stretches")
-    shared = found.groupBy("sample").agg(
-        F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("mixed")).where("n > 1").drop("n")
-    candidates = materialize(found.join(shared, "sample"), "stretches")
-    names = candidates.where("mixed").groupBy("sample", "name").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at"))
-    names = materialize(names, "stretches")
-    whole = candidates.where("not mixed").select("doc", "first", "last").union(
-        candidates.where("mixed").join(names.where("n > 1").select("sample", "name"), ["sample", "name"])
-        .select("doc", "first", "last"))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _rows([(doc, *stretch) for doc, body in zip(batch.column(0).to_pylist(), batch.column(1))
+                         for stretch in stretches(body.as_py(), window, gram, powers)],
+                        ["text_key", "first", "last", "at", "sample", "name"],
+                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _rows([(doc, part["first"], part["last"], part["at"], part["alone"],
+                          body[part["first"]:part["last"] + window])
+                         for doc, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2))
+                         for body in [text.as_py()] for part in parts.as_py()],
+                        ["text_key", "first", "last", "at", "alone", "body"],
+                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()])
+
+    def name_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _rows([(part, number, low, high, _name(body[begin - first:end - first], number),
+                          _name(body[low - first:high - first + window], number))
+                         for part, first, last, at, body in zip(*(column.to_pylist() for column in batch.columns))
+                         for number, begin, end, low, high in groups(first, last, at, window, gram)],
+                        ["part", "number", "low", "high", "common", "whole"],
+                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
+
+    def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (body, parts) in enumerate(zip(batch.column(1), batch.column(2))):
-                text = memoryview(body.as_buffer())
-                for part in parts.as_py():
-                    starts = range(part["first"], part["last"] + 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array([i] * len(starts), pa.int32())), pa.array(starts, pa.int32()),
-                         pa.array([part["single"]] * len(starts), pa.bool_()),
-                         pa.array([xxhash.xxh3_128_digest(text[s:s + window]) for s in starts], pa.binary())],
-                        ["doc", "start", "single", "name"])
-
-    parts = names.select("at.doc", "at.first", "at.last", (F.col("n") == 1).alias("single")).groupBy("doc").agg(
-        F.collect_list(F.struct("first", "last", "single")).alias("parts"))
-    named = materialize(texts.join(parts, "doc").select("doc", "body", "parts").mapInArrow(
-        windows, f"doc {doc_type}, start int, single boolean, name binary"), "windows")
+            yield _rows([(part, run["alone"], start, xxhash.xxh3_128_digest(body[start - first:start - first + window]))
+                         for part, first, body, runs in zip(*(column.to_pylist() for column in batch.columns))
+                         for run in runs for start in range(run["low"], run["high"] + 1)],
+                        ["part", "alone", "start", "name"], [pa.int64(), pa.bool_(), pa.int32(), pa.binary()])
+
+    texts = bodies(docs, id_col, text_col).where(F.length("body") >= window).select(
+        F.xxhash64("doc").alias("text_key"), "body")
+    found = materialize(texts.mapInArrow(
+        sample, "text_key long, first int, last int, at int, sample long, name long"), "repeats").withColumn(
+        "one", F.struct("text_key", "first", "last", "at"))
+    repeated, rest = _settled(found, "sample", "name", "one")
+    wanted = rest.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "at", "alone")).alias("parts"))
+    parts = materialize(texts.join(wanted, "text_key").select("text_key", "body", "parts").mapInArrow(
+        cut_out, "text_key long, first int, last int, at int, alone boolean, body binary")
+        .withColumn("part", F.xxhash64("text_key", "first")), "repeats")
+    grouped = parts.select("part", "first", "last", "at", "body").mapInArrow(
+        name_groups, "part long, number int, low int, high int, common long, whole long")
+    tied, open_groups = _settled(materialize(grouped, "repeats").withColumn(
+        "run", F.struct("part", "low", "high")), "common", "whole", "run")
+    named = materialize(parts.select("part", "first", "body").join(open_groups.groupBy("part").agg(
+        F.collect_list(F.struct("low", "high", "alone")).alias("runs")), "part").select(
+        "part", "first", "body", "runs").mapInArrow(
+        name_windows, "part long, alone boolean, start int, name binary"), "repeats")
     equal = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    partly = named.where("single").join(equal, "name").select("doc", F.col("start").alias("first"),
-                                                              F.col("start").alias("last"))
-    return whole.union(partly).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    single = named.where("alone").join(equal, "name").select("part", F.col("start").alias("first"),
+                                                             F.col("start").alias("last"))
+    partly = tied.select("part", F.col("low").alias("first"), F.col("high").alias("last")).union(single).join(
+        parts.where("alone").select("part", "text_key"), "part")
+    return repeated.select("text_key", "first", "last").union(partly.select("text_key", "first", "last")).groupBy(
+        "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def covered(spans: list[dict] | None, window: int) -> list[tuple[int, int]]:
@@ -162,7 +217,7 @@ def _cut(docs: DataFrame, id_col: str, text_col: str, window: int, gram: int, sc
          describe: Callable[[bytes, list[tuple[int, int]], bytes], tuple]) -> DataFrame:
     """One row per document: its identifier and what ``describe`` says of (text, removed ranges, what is left)."""
     spans = repeated_starts(docs, id_col, text_col, window, gram)
-    joined = bodies(docs, id_col, text_col).join(spans, "doc", "left")
+    joined = bodies(docs, id_col, text_col).withColumn("text_key", F.xxhash64("doc")).join(spans, "text_key", "left")
     out = f"doc {joined.schema['doc'].dataType.simpleString()}, {schema}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
