@@ -124,8 +124,8 @@ def _settled(rows: DataFrame, common: str, whole: str, one: str) -> tuple[DataFr
     well do so throughout. Of those that share only the first, the second result
     has one for each distinct ``whole``: its column ``one`` and whether it is alone.
     """
-    shared = rows.groupBy(common).agg(F.count("*").alias("n"), (F.min(whole) != F.max(whole)).alias("mixed")).where(
-        "n > 1").drop("n")
+    shared = materialize(rows.groupBy(common).agg(F.count("*").alias("n"), (F.min(whole) != F.max(whole)).alias("mixed"))
+                         .where("n > 1").drop("n"), "repeats")
     tied = materialize(rows.join(shared, common), "repeats")
     distinct = materialize(tied.where("mixed").groupBy(common, whole).agg(
         F.count("*").alias("n"), F.min(one).alias(one)), "repeats")
