@@ -21,7 +21,6 @@ columns are untouched whatever their names.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,14 +34,15 @@ from fleetlake.session import materialize
 WINDOW_WORDS = 10
 NEAR_SHARE = 0.8
 BLOCK_CHARS = 1 << 24
-_WORD = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+# Letters in lower case, digits and bytes beyond ASCII stay; all else parts words.
+_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 POSTING = "struct<word:binary,at:int,lead:int,around:array<binary>>"
 
 
 def tokens(text: bytes | None) -> list[bytes]:
     """Words of a text in lower case: digits, letters a to z and anything beyond ASCII."""
-    return _WORD.findall((text or b"").lower())
+    return (text or b"").translate(_WORD_BYTES).split()
 
 
 def _windows(items: list[tuple[object, bytes]], size: int) -> dict[tuple[bytes, ...], set]:

@@ -18,7 +18,6 @@ further columns are not read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.decontamination import tokens as words
 from fleetlake.llm.rows import bodies
 
 # Customary notices by licence family.
@@ -56,13 +56,6 @@ MAX_BACKGROUND = 3000
 COPIES = 60
 CONFIRMED = 0.6
 FALSE_ALARMS = 0.001
-_WORD = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
-
-
-def words(text: bytes) -> list[bytes]:
-    return _WORD.findall(text.lower())
-
-
 def _grams(tokens: list[bytes]) -> set[bytes]:
     return {*tokens, *(a + b" " + b for a, b in zip(tokens, tokens[1:]))}
 

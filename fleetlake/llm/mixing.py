@@ -58,10 +58,9 @@ def cycle_weights(sources: list[str | None]) -> dict[str | None, float]:
 
 
 def quality(text: Column) -> Column:
-    """A plain quality weight from 0.1 to 1: the share of letters among the characters of all words."""
-    solid = F.length(F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", ""))
-    letters = F.length(F.regexp_replace(text, "[^\\p{L}]+", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(F.try_divide(letters, solid), F.lit(0.1)))
+    """A plain quality weight from 0.1 to 1: the share of letters among all characters."""
+    others = F.length(F.regexp_replace(text, "\\p{L}+", ""))
+    return F.greatest(F.lit(0.1), 1 - F.coalesce(F.try_divide(others, F.length(text)), F.lit(1)))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
