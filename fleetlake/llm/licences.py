@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import tokens as words
-from fleetlake.llm.rows import bodies
+from fleetlake.llm.rows import bodies, bounded_sample
 
 # Customary notices by licence family.
 NOTICES = {
@@ -160,8 +160,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     paragraph; ``licence`` is the family of the most certain one, null if none.
     """
     texts = bodies(docs, id_col, text_col)
-    sample = texts.orderBy(F.xxhash64("doc.text"), "doc").select(F.element_at(F.split(
-        F.col("body").cast("string"), "\n"), -1).cast("binary").alias("line")).limit(max_background)
+    last_lines = texts.select("doc", F.substring(F.element_at(F.split(F.col("body").cast("string"), "\n"), -1), 1, 1000)
+                              .cast("binary").alias("line"))
+    sample = bounded_sample(last_lines, F.col("doc"), max_background)
     model = train([bytes(row.line) for row in sample.collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.rows import key
+from fleetlake.llm.rows import bounded_sample, key
 from fleetlake.llm.words import words
 from fleetlake.session import materialize
 
@@ -73,8 +73,8 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """(doc, own, host_quality, path_quality, quality, kept): probabilities that a document is good."""
     scored = materialize(features(docs, id_col, text_col, host_col, path_col), "quality")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y")).where("y is not null")
-    sample = scored.join(known, F.col("doc.id") == F.col("id")).orderBy(F.xxhash64("id"), "id").select(
-        "x", "y").limit(max_labelled).toPandas()
+    sample = bounded_sample(scored.join(known, F.col("doc.id") == F.col("id")).select("doc", "x", "y"), F.col("doc"),
+                            max_labelled).toPandas()
     if scored.isEmpty():
         weights, intercept = np.zeros(1), 0.0
     elif sample["y"].nunique() < 2:

@@ -27,3 +27,14 @@ def attach(docs: DataFrame, id_col: str, text_col: str, results: DataFrame, how:
                        key(docs, id_col, text_col).alias("row_key"))
     return rows.join(results, F.col("row_key.id").eqNullSafe(F.col("doc.id"))
                      & (F.col("row_key.text") == F.col("doc.text")), how).drop("row_key", "doc")
+
+
+def bounded_sample(rows: DataFrame, by: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, the same ones each time, chosen by a hash of ``by`` from all over the table.
+
+    A share of twice the size is picked out first, so what the tasks send for the
+    final choice does not grow with their number.
+    """
+    share, parts = min(1.0, 2 * size / max(rows.count(), 1)), 1 << 30
+    draw = F.pmod(F.xxhash64(by), F.lit(parts))
+    return rows.where(draw < share * parts).orderBy(draw).limit(size)
