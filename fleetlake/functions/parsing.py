@@ -50,7 +50,14 @@ def json_number(parsed: Column, raw_text: Column, key: str) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
-def is_json_object_text(raw_text: Column) -> Column:
-    """True when the text is shaped as a single JSON object."""
-    trimmed = F.trim(raw_text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def parse_json_object(raw_text: Column, schema: str) -> Column:
+    """The fields of a text that is exactly one JSON object, null for any other text.
+
+    The text is parsed as the first of two array elements, the second being null,
+    which rules out further objects, braces or brackets behind the first. A field
+    of the wrong type is null by itself.
+    """
+    items = F.from_json(F.concat(F.lit("["), raw_text, F.lit(",null]")), f"array<struct<{schema}>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(raw_text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(items) == 2) & F.get(items, F.lit(1)).isNull(),
+                  F.get(items, F.lit(0)))

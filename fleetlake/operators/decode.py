@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import (is_json_object_text, json_number,
-                                         parse_event_time)
+from fleetlake.functions.parsing import json_number, parse_event_time, parse_json_object
 
 GPS_SCHEMA = ("event_type string, vehicle_id string, driver_id string, latitude double, "
               "longitude double, speed_kmph double, timestamp string")
@@ -33,7 +32,7 @@ def _parsed(raw: DataFrame, schema: str) -> DataFrame:
     """
     text = F.col("value").cast("string")
     with_text = raw.select("*", text.alias("raw_value"))
-    parsed = F.when(is_json_object_text(F.col("raw_value")), F.from_json(F.col("raw_value"), schema))
+    parsed = parse_json_object(F.col("raw_value"), schema)
     return with_text.select("*", F.explode(F.array(parsed)).alias("_msg"))
 
 
