@@ -1,14 +1,17 @@
 """Idempotent micro-batch sinks.
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each batch is
-therefore written to its own folder, ``batch=<id>``, in overwrite mode: a
-retry replaces what an interrupted attempt left, and the offsets in the
-checkpoint decide which batches exist. Reads drop the batch column.
+therefore written to its own folder in overwrite mode: a retry replaces what an
+interrupted attempt left, and the offsets in the checkpoint decide which batches
+exist. Append tables name the folder by stream and batch, as several streams, or
+one that starts over with a new checkpoint, may fill one table and each counts
+its batches from zero. Reads drop those columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +27,21 @@ def append_each_batch(stream: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Append every non-empty micro-batch of ``stream`` to ``table``.
 
-    Empty micro-batches write nothing. ``report(batch_id, rows)`` is called
-    with the rows written per batch.
+    Empty micro-batches write nothing, but the table exists from the start, so
+    that it can be read before the first fact. ``report(batch_id, rows)`` is
+    called with the rows written per batch.
     """
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(
+        f"{table.rstrip('/')}/stream=none/batch=0")
+    started: Future[StreamingQuery] = Future()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rows = batch.count()
             if rows:
-                batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+                batch.write.mode("overwrite").parquet(
+                    _batch_path(f"{table.rstrip('/')}/stream={started.result().id}", batch_id))
             if report is not None:
                 report(batch_id, rows)
         finally:
@@ -43,7 +52,9 @@ def append_each_batch(stream: DataFrame, table: str, checkpoint: str,
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    query = writer.start()
+    started.set_result(query)
+    return query
 
 
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:

@@ -43,3 +43,19 @@ def test_last_position_stream_equals_batch(spark, small_dir, tmp_path):
     want = d.groupBy("vin").agg(F.max("event_timestamp").alias("event_timestamp"))
     assert got.count() == want.count()
     assert got.select("vin", "event_timestamp").exceptAll(want).count() == 0
+
+
+def test_streams_with_their_own_checkpoints_share_a_table(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(f"{small_dir}/gps_messages.parquet")
+    zones = spark.read.parquet(f"{small_dir}/restricted_zones.parquet")
+    table, counts = str(tmp_path / "table"), []
+    for part in range(3):
+        drops = str(tmp_path / f"drops{part}")
+        # The first delivery holds no usable message, so it adds no fact.
+        wanted = F.lit(False) if part == 0 else F.col("offset") % 2 == part - 1
+        messages.withColumn("value", F.when(wanted, F.col("value"))).write.parquet(drops)
+        violations_stream(read_message_files(spark, drops), zones, table, str(tmp_path / f"ckpt{part}"),
+                          available_now=True).awaitTermination()
+        counts.append(read_appended(spark, table, FACT_COLUMNS).count())
+    assert counts[0] == 0 < counts[1] < counts[2]
+    assert counts[2] == safety_violations(decode_gps(messages), zones).count()
