@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -107,6 +107,19 @@ def merged_history(spark: SparkSession, root: str) -> DataFrame:
     return merge_versions(changes_as_rows(change_rows(spark, root)))
 
 
+def driver_handover_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods without an assigned driver between two versions of a vehicle's history."""
+    use_utc(spark)
+    in_time = Window.partitionBy("vin").orderBy("start_timestamp")
+    following = F.lead(F.struct("start_timestamp", "driver_id")).over(in_time)
+    versions = merged_history(spark, root).where("driver_id is not null").withColumn("following", following)
+    gap_end = F.col("following.start_timestamp")
+    days = (F.unix_micros(gap_end) - F.unix_micros("end_timestamp")) / F.lit(86_400_000_000.0)
+    return versions.where(gap_end > F.col("end_timestamp")).select(
+        "vin", F.col("end_timestamp").alias("gap_start"), gap_end.alias("gap_end"), days.alias("gap_days"),
+        F.col("driver_id").alias("previous_driver_id"), F.col("following.driver_id").alias("next_driver_id"))
+
+
 def history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change feed to the history table (vehicles in the feed only)
     and write the result to a new location, never over the table it read."""

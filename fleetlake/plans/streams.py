@@ -45,6 +45,16 @@ def safety_violations_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, f"{folder}/table", FACT_COLUMNS)
 
 
+def telemetry_violations_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The violation job as a stream over telemetry-format messages."""
+    use_utc(spark)
+    folder = run_folder(spark, "telemetry_violations_stream")
+    messages = read_message_files(spark, table_path(root, "telemetry_messages"))
+    _run(jobs.telemetry_violations_stream(messages, read_table(spark, root, "restricted_zones"), f"{folder}/table",
+                                          f"{folder}/checkpoint", report=_log_batch, available_now=True))
+    return read_appended(spark, f"{folder}/table", FACT_COLUMNS)
+
+
 def telemetry_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     """Decoded telemetry shown per micro-batch and kept in a file sink."""
     use_utc(spark)

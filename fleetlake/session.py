@@ -7,6 +7,7 @@ cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,8 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test session, a fresh local folder is
-    created and registered so that later calls agree.
+    when neither is set in a local session, as in tests, a fresh local folder is
+    created and registered so that later calls agree; on a cluster that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FOLDER.get("path")
     if not folder:
@@ -54,6 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
+    if not folder and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not folder:
         folder = tempfile.mkdtemp(prefix="fleetlake-")
         _LOCAL_FOLDER["path"] = folder

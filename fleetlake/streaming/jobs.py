@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.functions.flags import is_overspeeding, non_nan
 from fleetlake.functions.geo import is_finite, valid_position
-from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, decode_telemetry
+from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, decode_telemetry, unify_pings
 from fleetlake.operators.violations import safety_violations
 from fleetlake.operators.zones import tag_zones
 from fleetlake.streaming.sinks import append_each_batch, upsert_each_batch
@@ -37,6 +37,14 @@ def violations_stream(messages: DataFrame, zones: DataFrame, table: str, checkpo
     return append_each_batch(facts, table, checkpoint, report, available_now)
 
 
+def telemetry_violations_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
+                                report: Callable[[int, int], None] | None = None,
+                                available_now: bool = False) -> StreamingQuery:
+    """The violation stream for messages of the telemetry format."""
+    facts = safety_violations(unify_pings(None, messages), zones)
+    return append_each_batch(facts, table, checkpoint, report, available_now)
+
+
 def telemetry_monitor(messages: DataFrame, checkpoint: str, table: str, rows: int = 20,
                       available_now: bool = False) -> list[StreamingQuery]:
     """Decode telemetry and show each micro-batch (up to ``rows`` untruncated
