@@ -59,5 +59,7 @@ def parse_json_object(raw_text: Column, schema: str) -> Column:
     """
     items = F.from_json(F.concat(F.lit("["), raw_text, F.lit(",null]")), f"array<struct<{schema}>>",
                         {"allowSingleQuotes": "false"})
-    return F.when(raw_text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(items) == 2) & F.get(items, F.lit(1)).isNull(),
-                  F.get(items, F.lit(0)))
+    whole = raw_text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    # A lambda over one element reads the parsed array thrice but parses once.
+    return F.get(F.transform(F.array(items), lambda x: F.when(
+        whole & (F.size(x) == 2) & F.get(x, F.lit(1)).isNull(), F.get(x, F.lit(0)))), F.lit(0))
