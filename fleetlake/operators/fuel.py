@@ -8,12 +8,9 @@ flagged by a floating-point accident.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.sequence import with_neighbor, with_running_sum
-from fleetlake.session import materialize
-
 FILL_COLUMNS = ["transaction_id", "vin", "fueled_at", "fuel_liters", "fuel_cost", "odometer_km", "dt"]
 TOLERANCE = "0.12"
 ROLLING_FILLS = 5
@@ -36,13 +33,14 @@ def dedup_fills(fills: DataFrame) -> DataFrame:
                                         if c != "transaction_id"]))
 
 
-def _day_bucket(c: str = "fueled_at") -> Column:
-    return F.to_date(F.col(c))
+# A vehicle fills at most a few times a day, so one task can hold its fills in order.
+IN_ORDER = ("fueled_at", "transaction_id")
 
 
 def with_previous_fill(fills: DataFrame, carry: list[str]) -> DataFrame:
     """Previous fill of the same vehicle in (fueled_at, transaction_id) order."""
-    return with_neighbor(fills, ["vin"], ["fueled_at", "transaction_id"], carry, _day_bucket())
+    in_order = Window.partitionBy("vin").orderBy(*IN_ORDER)
+    return fills.select("*", *[F.lag(c).over(in_order).alias(f"prev_{c}") for c in carry])
 
 
 def fuel_efficiency(fills: DataFrame, snapshot: DataFrame, tolerance: str = TOLERANCE) -> DataFrame:
@@ -73,28 +71,13 @@ def fuel_efficiency(fills: DataFrame, snapshot: DataFrame, tolerance: str = TOLE
 
 def rolling_efficiency(efficiency: DataFrame, fills: int = ROLLING_FILLS) -> DataFrame:
     """km per litre over each fill and up to ``fills - 1`` measurable fills
-    before it: sum of distance over sum of litres.
-
-    Window sums come from exact decimal prefix sums, with the prefix
-    ``fills`` rows back fetched by an equi-join on (vin, row number), so no
-    task ever holds a whole vehicle.
-    """
-    m = materialize(efficiency.where(F.col("km_per_litre").isNotNull()).select(
-        "transaction_id", "vin", "fueled_at",
-        F.col("distance_km").cast("decimal(20,1)").alias("_d"),
-        F.col("fuel_liters").cast("decimal(20,2)").alias("_l")))
-    # Both the running sums and the self-join read their input twice.
-    summed = materialize(with_running_sum(m, ["vin"], ["fueled_at", "transaction_id"],
-                                          {"_idx": F.lit(1), "_sd": F.col("_d"), "_sl": F.col("_l")},
-                                          bucket=_day_bucket()))
-    back = summed.select(F.col("vin").alias("_b_vin"), (F.col("_idx") + fills).alias("_b_idx"),
-                         F.col("_sd").alias("_b_sd"), F.col("_sl").alias("_b_sl"))
-    j = summed.join(back, (F.col("vin") == F.col("_b_vin")) & (F.col("_idx") == F.col("_b_idx")), "left")
-    sd = F.col("_sd") - F.coalesce(F.col("_b_sd"), F.lit(0))
-    sl = F.col("_sl") - F.coalesce(F.col("_b_sl"), F.lit(0))
-    return j.select("transaction_id", "vin", "fueled_at",
-                    F.least(F.col("_idx"), F.lit(fills)).cast("int").alias("fills_in_window"),
-                    (sd.cast("double") / sl.cast("double")).alias("rolling_kmpl"))
+    before it: sum of distance over sum of litres, both as exact decimals."""
+    recent = Window.partitionBy("vin").orderBy(*IN_ORDER).rowsBetween(1 - fills, Window.currentRow)
+    distance = F.sum(F.col("distance_km").cast("decimal(20,1)")).over(recent)
+    litres = F.sum(F.col("fuel_liters").cast("decimal(20,2)")).over(recent)
+    return efficiency.where(F.col("km_per_litre").isNotNull()).select(
+        "transaction_id", "vin", "fueled_at", F.count(F.lit(1)).over(recent).cast("int").alias("fills_in_window"),
+        (distance.cast("double") / litres.cast("double")).alias("rolling_kmpl"))
 
 
 def fuel_quarantine(fills: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ copy, zero-length versions vanish, the highest rate wins per (vin, start) and
 each version is cut at the next kept start.
 
 Top-1 per group is an aggregation of an ordered struct (``min``), which Spark
-pre-aggregates map-side; per-vehicle ordering uses the bucketed helpers of
-:mod:`fleetlake.operators.sequence`, so a hot vehicle is spread over tasks.
+pre-aggregates map-side. What is left per vehicle is at most one version per
+start, which assignment days bound, so plain per-vehicle windows order them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import parse_day
-from fleetlake.operators.sequence import with_neighbor
 
 IN_TRANSIT = "IN-TRANSIT"
 ARCHIVED = "ARCHIVED"
@@ -66,8 +65,9 @@ def resolve_conflicts(assignments: DataFrame) -> DataFrame:
                     F.col("w.daily_rate").alias("daily_rate"), "assignment_date"))
 
 
-def _month_bucket(c: Column) -> Column:
-    return F.trunc(F.to_date(c), "month")
+def _next(start: str, *scope: str) -> Column:
+    """The vehicle's next start; a null start sorts first."""
+    return F.lead(start).over(Window.partitionBy(*scope, "vin").orderBy(F.asc_nulls_first(start)))
 
 
 def asset_history(assignments: DataFrame) -> DataFrame:
@@ -78,10 +78,7 @@ def asset_history(assignments: DataFrame) -> DataFrame:
     assignments stay separate versions.
     """
     kept = resolve_conflicts(assignments).withColumnRenamed("assignment_date", "start_date")
-    nxt = with_neighbor(kept, ["vin"], ["start_date"], ["start_date"],
-                        bucket=_month_bucket(F.col("start_date")), prefix="next_", reverse=True)
-    return with_status(nxt.withColumnRenamed("next_start_date", "end_date"), "end_date") \
-        .select(*HISTORY_COLUMNS)
+    return with_status(kept.withColumn("end_date", _next("start_date")), "end_date").select(*HISTORY_COLUMNS)
 
 
 def conflict_audit(assignments: DataFrame) -> DataFrame:
@@ -127,7 +124,7 @@ def changes_as_rows(changes: DataFrame) -> DataFrame:
         "daily_rate", "region")
 
 
-def merge_versions(rows: DataFrame, balanced: bool = True, scope: list[str] | None = None) -> DataFrame:
+def merge_versions(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """History rows and change rows (timestamps) -> merged history.
 
     A version is (vin, driver_id, start, rate, region), nulls matching nulls;
@@ -136,8 +133,6 @@ def merge_versions(rows: DataFrame, balanced: bool = True, scope: list[str] | No
     last), then the smallest driver_id, then the smallest region (nulls last);
     each end is cut at the next kept start.
 
-    ``balanced`` spreads a vehicle's versions over tasks (for full rebuilds);
-    a small incremental merge can use one plain per-vehicle window instead.
     ``scope`` columns split the rows into independent histories merged side
     by side (for example one per as-of date).
     """
@@ -153,17 +148,11 @@ def merge_versions(rows: DataFrame, balanced: bool = True, scope: list[str] | No
     kept = (versions.groupBy(*scope, "vin", "start_timestamp").agg(best.alias("w"))
             .select(*scope, "vin", "start_timestamp", "w.driver_id", "w.daily_rate", "w.region",
                     "w.end_timestamp"))
-    if balanced:
-        nxt = with_neighbor(kept, scope + ["vin"], ["start_timestamp"], ["start_timestamp"],
-                            bucket=_month_bucket(F.col("start_timestamp")), prefix="next_", reverse=True)
-    else:
-        nxt = kept.withColumn("next_start_timestamp", F.lead("start_timestamp").over(
-            Window.partitionBy(*scope, "vin").orderBy("start_timestamp")))
-    cut = nxt.withColumn("end_timestamp", F.least("end_timestamp", "next_start_timestamp"))
+    cut = kept.withColumn("end_timestamp", F.least("end_timestamp", _next("start_timestamp", *scope)))
     return with_status(cut, "end_timestamp").select(*scope, *MERGED_COLUMNS)
 
 
-def apply_changes(history: DataFrame, changes: DataFrame, balanced: bool = True) -> DataFrame:
+def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge change rows (timestamps) into an existing merged history.
 
     Only vehicles present in the feed are recomputed; the others pass through
@@ -174,7 +163,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, balanced: bool = True)
     touched = history.join(feed_vins, "vin", "left_semi").select(
         "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")
     merged = merge_versions(touched.unionByName(changes.select(
-        "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")), balanced)
+        "vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate", "region")))
     return untouched.select(*MERGED_COLUMNS).unionByName(merged)
 
 

@@ -7,11 +7,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.sequence import with_neighbor
-
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 MIN_YEAR, MAX_YEAR = 1990, 2027
 
@@ -53,12 +51,12 @@ def registry_history(registry: DataFrame) -> DataFrame:
     per_day = (registry.groupBy("vin", "dt")
                .agg(F.min(F.struct(_attrs_key().alias("k"), "model", "mfg_year", "fuel_type")).alias("r"))
                .select("vin", "dt", "r.model", "r.mfg_year", "r.fuel_type"))
-    bucket = F.trunc("dt", "year")
-    prev = with_neighbor(per_day, ["vin"], ["dt"], ["dt", "model", "mfg_year", "fuel_type"], bucket)
+    by_date = Window.partitionBy("vin").orderBy("dt")
+    prev = per_day.select("*", *[F.lag(c).over(by_date).alias(f"prev_{c}") for c in per_day.columns[1:]])
     same = (F.col("model").eqNullSafe(F.col("prev_model")) & F.col("mfg_year").eqNullSafe(F.col("prev_mfg_year"))
             & F.col("fuel_type").eqNullSafe(F.col("prev_fuel_type")))
     starts = prev.where(F.col("prev_dt").isNull() | ~same).select("vin", "dt", "model", "mfg_year", "fuel_type")
-    nxt = with_neighbor(starts, ["vin"], ["dt"], ["dt"], bucket, prefix="next_", reverse=True)
+    nxt = starts.withColumn("next_dt", F.lead("dt").over(by_date))
     return nxt.select("vin", F.col("dt").alias("valid_from"), F.col("next_dt").alias("valid_to"),
                       "model", "mfg_year", "fuel_type", F.col("next_dt").isNull().alias("is_current"))
 

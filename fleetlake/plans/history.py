@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fleetlake.operators.history import (HISTORY_COLUMNS, MERGED_COLUMNS, apply_changes, as_of,
                                          asset_history, changes_as_rows, conflict_audit, emit_changes,
@@ -133,59 +132,67 @@ def history_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPLAY_DATES_PER_JOB = 32
+STEP_VERSIONS = ("step int, vin string, driver_id string, start_timestamp timestamp, daily_rate double, "
+                 "region string, end_timestamp timestamp")
 
 
 def replay_history(spark: SparkSession, changes: DataFrame, folder: str,
                    dates_per_job: int = REPLAY_DATES_PER_JOB) -> DataFrame:
-    """Build the history one landing date at a time, in date order.
-
-    The history after date ``d`` re-merges every vehicle in ``d``'s feed from
-    all of its rows landed up to ``d``; other vehicles keep their history.
-    Dates are independent of each other's results, so a batch of dates runs
-    as one Spark job and is written partitioned by ``dt`` under
-    ``folder/from=<first date>`` (the vehicles touched on each date with
-    their full version list). After a batch is written its first date is
-    recorded under ``folder/committed``; a restarted run skips recorded
-    batches. Re-applying a date
-    gives the same history because merging is idempotent.
-
-    Returns the history after the last date: each vehicle's versions as of
-    its latest landing date.
-    """
-    dates = [r[0] for r in changes.select("dt").distinct().orderBy("dt").collect()]
-    done = set(_committed_batches(spark, folder))
-    rows = changes.select("dt", *[c for c in changes.columns if c != "dt"])
-    for i in range(0, len(dates), dates_per_job):
-        batch = dates[i:i + dates_per_job]
-        if batch[0] in done:
-            continue
-        touched = (changes.where(F.col("dt").between(F.lit(batch[0]), F.lit(batch[-1])))
-                   .select("vin", F.col("dt").alias("as_of")).distinct())
-        scoped = (touched.join(rows, "vin").where(F.col("dt") <= F.col("as_of")).drop("dt"))
-        merged = merge_versions(_scoped_rows(scoped), scope=["as_of"])
-        (merged.withColumnRenamed("as_of", "dt").write.mode("overwrite").partitionBy("dt")
-         .parquet(f"{folder}/from={batch[0].isoformat()}"))
-        spark.createDataFrame([(batch[0],)], "first_date date").write.mode("append").parquet(f"{folder}/committed")
-    persisted = spark.read.option("basePath", folder).parquet(f"{folder}/from=*")
-    if not dates:
-        return merge_versions(changes_as_rows(changes.limit(0)))
-    latest = persisted.groupBy("vin").agg(F.max("dt").alias("dt"))
-    return persisted.join(latest, ["vin", "dt"]).select(*MERGED_COLUMNS)
+    """Apply every landing date of ``changes`` that ``folder`` has not seen yet.
 
+    Each date is one step, numbered in the order of application: ascending for
+    the dates of one run, while a date that lands late becomes a later step.
+    A null date comes first. ``changes`` needs to hold the new dates only, as
+    the folder keeps what earlier steps brought:
 
-def _scoped_rows(scoped: DataFrame) -> DataFrame:
-    return scoped.select("as_of", "vin", "driver_id",
-                         F.timestamp_seconds(F.col("start_timestamp")).alias("start_timestamp"),
-                         F.timestamp_seconds(F.col("end_timestamp")).alias("end_timestamp"),
-                         "daily_rate", "region")
+    * ``versions``: the versions each step restated, with their greatest end,
+      before conflicts are settled and ends are cut. A late row can therefore
+      still give another version back its own end or its place.
+    * ``history``: after each step, the whole history of the vehicles in it.
+    * ``applied``: the finished steps and their dates.
 
+    Up to ``dates_per_job`` steps share one Spark job. A run that stops within
+    a job starts again with that job's first step and replaces its files.
 
-def _committed_batches(spark: SparkSession, folder: str) -> list[dt.date]:
-    """First dates of the batches whose history write completed."""
-    try:
-        return sorted(r[0] for r in spark.read.parquet(f"{folder}/committed").collect())
-    except AnalysisException:
-        return []
+    Returns the history after the last step.
+    """
+    spark.createDataFrame([], "step int, dt date").write.mode("ignore").parquet(f"{folder}/applied")
+    applied = {r.dt for r in spark.read.parquet(f"{folder}/applied").collect()}
+    landed = changes.select("dt").distinct().orderBy(F.asc_nulls_first("dt")).collect()
+    steps = list(enumerate((r.dt for r in landed if r.dt not in applied), start=len(applied)))
+    for i in range(0, len(steps), dates_per_job):
+        _apply_steps(spark, changes, folder, steps[i:i + dates_per_job])
+    if not applied and not steps:
+        return merge_versions(changes_as_rows(changes.limit(0)))
+    last = (_step_versions(spark, folder).groupBy(F.col("vin").alias("_vin"))
+            .agg(F.max("step").alias("_step")))
+    history = spark.read.parquet(f"{folder}/history")
+    return (history.join(last, F.col("vin").eqNullSafe(F.col("_vin")) & (F.col("step") == F.col("_step")))
+            .select(*MERGED_COLUMNS))
+
+
+def _step_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(STEP_VERSIONS).parquet(f"{folder}/versions")
+
+
+def _apply_steps(spark: SparkSession, changes: DataFrame, folder: str, steps: list[tuple[int, dt.date]]) -> None:
+    """Merge the landing dates of consecutive ``steps`` into what ``folder`` keeps."""
+    first = steps[0][0]
+    numbered = spark.createDataFrame(steps, "step int, landed date")
+    rows = changes.join(numbered, F.col("dt").eqNullSafe(F.col("landed")))
+    (rows.select("step", *changes_as_rows(changes).columns)
+     .withColumn("start_timestamp", F.timestamp_seconds("start_timestamp"))
+     .withColumn("end_timestamp", F.timestamp_seconds("end_timestamp"))
+     .groupBy("step", "vin", "driver_id", "start_timestamp", "daily_rate", "region")
+     .agg(F.max("end_timestamp").alias("end_timestamp"))
+     .write.mode("overwrite").parquet(f"{folder}/versions/job={first}"))
+    versions = _step_versions(spark, folder)
+    touched = (versions.where(F.col("step") >= first)
+               .select(F.col("vin").alias("_vin"), F.col("step").alias("as_of")).distinct())
+    known = versions.join(touched, F.col("vin").eqNullSafe(F.col("_vin")) & (F.col("step") <= F.col("as_of")))
+    (merge_versions(known, scope=["as_of"]).withColumnRenamed("as_of", "step")
+     .write.mode("overwrite").parquet(f"{folder}/history/job={first}"))
+    spark.createDataFrame(steps, "step int, dt date").coalesce(1).write.mode("append").parquet(f"{folder}/applied")
 
 
 def history_replay_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -207,12 +214,12 @@ def history_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Set aside failing change rows in a quarantine table; clean rows go on
-    to the merge."""
+    """Set aside failing change rows in a quarantine table and merge the clean
+    rows into a history table beside it."""
     failures, clean = quarantine_changes(change_rows(spark, root))
     folder = run_folder(spark, "change_feed_checked")
     failures.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{folder}/clean")
+    merge_versions(changes_as_rows(clean)).write.mode("overwrite").parquet(f"{folder}/history")
     return spark.read.parquet(f"{folder}/quarantine")
 
 

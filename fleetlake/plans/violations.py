@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.operators.decode import unify_pings
 from fleetlake.operators.history import asset_history, parse_assignments
-from fleetlake.operators.sequence import with_carried
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.plans.common import gps, tagged_gps, zones
 from fleetlake.session import materialize, run_folder, use_utc
@@ -84,29 +83,24 @@ def top_violating_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def violation_driver_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each violation with the driver and rate of the assignment version in
-    force on its UTC day (an as-of lookup per vehicle, no range join)."""
+    force on its UTC day.
+
+    The version is looked up once per vehicle and day with violations, among
+    the vehicle's version starts; the violations then join on vehicle and day.
+    """
     v = materialize(violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
-                    .withColumn("event_date", F.to_date("event_timestamp")))
-    hist = materialize(asset_history(parse_assignments(read_table(spark, root, "daily_assignments")))
-                       .where(F.col("start_date").isNotNull()))
-    events = v.select("vin", F.col("event_date").alias("day"), F.lit(1).alias("_kind"),
-                      "event_timestamp", "speed_kmph", "is_overspeeding", "zone_name",
-                      F.col("driver_id").alias("reported_driver_id"),
-                      F.lit(None).cast("string").alias("h_driver"), F.lit(None).cast("double").alias("h_rate"),
-                      F.lit(None).cast("date").alias("h_end"))
-    marks = hist.select("vin", F.col("start_date").alias("day"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast("timestamp").alias("event_timestamp"),
-                        F.lit(None).cast("double").alias("speed_kmph"),
-                        F.lit(None).cast("boolean").alias("is_overspeeding"),
-                        F.lit(None).cast("string").alias("zone_name"),
-                        F.lit(None).cast("string").alias("reported_driver_id"),
-                        F.col("driver_id").alias("h_driver"), F.col("daily_rate").alias("h_rate"),
-                        F.col("end_date").alias("h_end"))
-    both = events.unionByName(marks)
-    carried = with_carried(both, ["vin"], ["day", "_kind"], ["h_driver", "h_rate", "h_end"],
-                           present=F.col("_kind") == 0, bucket=F.trunc("day", "month"))
-    in_force = F.col("last_h_end").isNull() | (F.col("day") < F.col("last_h_end"))
-    return (carried.where(F.col("_kind") == 1)
+                    .withColumn("day", F.to_date("event_timestamp")))
+    versions = (asset_history(parse_assignments(read_table(spark, root, "daily_assignments")))
+                .where(F.col("start_date").isNotNull())
+                .select("vin", F.col("start_date").alias("day"),
+                        F.struct("driver_id", "daily_rate", "end_date").alias("version")))
+    days = v.select("vin", "day").distinct().withColumn("version", F.lit(None).cast(versions.schema["version"].dataType))
+    # A version that starts on the day itself sorts before the day's lookup.
+    so_far = Window.partitionBy("vin").orderBy("day", F.col("version").isNull())
+    latest = (versions.unionByName(days).withColumn("latest", F.last("version", ignorenulls=True).over(so_far))
+              .where(F.col("version").isNull()))
+    in_force = latest.where(F.col("latest.end_date").isNull() | (F.col("day") < F.col("latest.end_date")))
+    return (v.withColumnRenamed("driver_id", "reported_driver_id").join(in_force, ["vin", "day"], "left")
             .select("vin", "event_timestamp", "speed_kmph", "is_overspeeding", "zone_name", "reported_driver_id",
-                    F.when(in_force, F.col("last_h_driver")).alias("assigned_driver_id"),
-                    F.when(in_force, F.col("last_h_rate")).alias("daily_rate")))
+                    F.col("latest.driver_id").alias("assigned_driver_id"),
+                    F.col("latest.daily_rate").alias("daily_rate")))
