@@ -119,12 +119,14 @@ def zone_visits(tagged_points: DataFrame, gap_seconds: int = DWELL_GAP_SECONDS)
                          _seconds_between("entered_at", "left_at").alias("dwell_seconds"))
 
 
-def zone_entries(tagged_points: DataFrame) -> DataFrame:
+def zone_entries(tagged_points: DataFrame, among: Column | None = None) -> DataFrame:
     """Points in a zone whose previous point was in no zone, another zone,
-    or absent."""
+    or absent; with ``among``, only points for which it holds are reported."""
     prev = with_previous_point(tagged_points, ["event_timestamp", "zone_ord"])
     entered = F.col("zone_ord").isNotNull() & (
         F.col("prev_event_timestamp").isNull() | F.col("prev_zone_ord").isNull()
         | (F.col("prev_zone_ord") != F.col("zone_ord")))
+    if among is not None:
+        entered = entered & among
     return prev.where(entered).select("vin", F.col("event_timestamp").alias("entered_at"), "zone_ord",
                                       "zone_name", F.col("prev_zone_ord").alias("previous_zone_ord"))

@@ -110,4 +110,4 @@ def geofence_entry_stream(spark: SparkSession, root: str) -> DataFrame:
     messages = read_message_files(spark, table_path(root, "gps_messages"))
     _run(jobs.geofence_entry_stream(messages, read_table(spark, root, "restricted_zones"),
                                     f"{folder}/table", f"{folder}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{folder}/table")
+    return read_appended(spark, f"{folder}/table", jobs.ENTRY_COLUMNS)

@@ -8,18 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.functions.flags import is_overspeeding, non_nan
 from fleetlake.functions.geo import is_finite, valid_position
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, decode_telemetry, unify_pings
+from fleetlake.operators.tracks import TRACK_ORDER, track_points, zone_entries
 from fleetlake.operators.violations import safety_violations
 from fleetlake.operators.zones import tag_zones
-from fleetlake.streaming.sinks import append_each_batch, upsert_each_batch
+from fleetlake.streaming.sinks import append_each_batch, start_appending, upsert_each_batch
 
 LATENESS = "4 days"
 POSITION_COLUMNS = ["vin", "event_timestamp", "latitude", "longitude", "speed_kmph", "driver_id"]
@@ -64,11 +63,13 @@ def telemetry_monitor(messages: DataFrame, checkpoint: str, table: str, rows: in
 def distinct_messages(messages: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Drop repeated sends (equal value bytes) within four days of broker time;
-    null and empty values are dropped. Writes through the exactly-once file
-    sink."""
+    null and empty values are dropped. The state holds a digest per message, not
+    its text. Writes through the exactly-once file sink."""
     d = decode_gps(messages.where(F.col("value").isNotNull() & (F.length("value") > 0)))
-    deduped = (d.withWatermark("broker_time", LATENESS)
-               .dropDuplicatesWithinWatermark(["raw_value"])
+    deduped = (d.select("broker_time", "raw_value", "vin", "speed_kmph", "event_timestamp",
+                        F.unhex(F.sha2("raw_value", 256)).alias("digest"))
+               .withWatermark("broker_time", LATENESS)
+               .dropDuplicatesWithinWatermark(["digest"])
                .select("raw_value", "vin", "speed_kmph", "event_timestamp"))
     writer = (deduped.writeStream.format("parquet").outputMode("append").option("path", table)
               .option("checkpointLocation", checkpoint))
@@ -131,51 +132,44 @@ def speeding_alerts(messages: DataFrame, table: str, checkpoint: str, minutes: i
     return upsert_each_batch(alerts, table, checkpoint, "update", available_now)
 
 
+ENTRY_COLUMNS = ["vin", "entered_at", "zone_ord", "zone_name", "previous_zone_ord"]
 ENTRY_SCHEMA = "vin string, entered_at timestamp, zone_ord int, zone_name string, previous_zone_ord int"
-ENTRY_STATE = "last_time timestamp, last_zone int"
-
-
-def _entries(key: tuple, batches, state: GroupState):
-    last_time, last_zone = (state.get if state.exists else (None, None))
-    seen = state.exists
-    for pdf in batches:
-        pdf = pdf.sort_values(["event_timestamp", "latitude", "longitude"])
-        rows = []
-        for t, z, name in zip(pdf["event_timestamp"], pdf["zone_ord"], pdf["zone_name"]):
-            if seen and last_time is not None and t < last_time:
-                continue
-            zone = None if pd.isna(z) else int(z)
-            if zone is not None and (not seen or last_zone is None or last_zone != zone):
-                rows.append((key[0], t, zone, name, last_zone))
-            last_time, last_zone, seen = t, zone, True
-        if rows:
-            yield pd.DataFrame(rows, columns=["vin", "entered_at", "zone_ord", "zone_name", "previous_zone_ord"])
-    if seen:
-        state.update((last_time, last_zone))
 
 
 def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Zone entries per vehicle as positions arrive.
 
-    Per vehicle the state is its last point (time and zone); points of a
-    micro-batch are taken in event-time order and a point moving into a zone
-    from no zone or another zone emits an entry. A point older than the
-    vehicle's last point cannot reorder the past and is skipped.
+    The points of a micro-batch follow each vehicle's last point of the batches
+    before; a point that moves into a zone from no zone or another one is an
+    entry. A point older than that last point comes too late to be placed and
+    is passed over; the batch job over all messages settles those.
 
-    The state is one row per vehicle; the rows handed to one vehicle's
-    function are that vehicle's share of one micro-batch, bounded by
-    ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger`` on the source.
+    The last points, one row per vehicle, lie in the checkpoint folder in two
+    tables that batches write in turn. A batch that runs again therefore still
+    finds the points from before it.
     """
-    d = decode_gps(messages)
-    pts = d.where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull()
-                  & valid_position(F.col("latitude"), F.col("longitude")))
-    tagged = tag_zones(pts, zones).select("vin", "event_timestamp", "latitude", "longitude", "zone_ord",
-                                          "zone_name")
-    entries = tagged.groupBy("vin").applyInPandasWithState(
-        _entries, ENTRY_SCHEMA, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (entries.writeStream.format("parquet").outputMode("append").option("path", table)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    tagged = tag_zones(decode_gps(messages), zones).select(
+        "vin", "event_timestamp", "latitude", "longitude", "speed_kmph", "zone_ord", "zone_name")
+
+    def last_points(batch_id: int) -> str:
+        return f"{checkpoint.rstrip('/')}/last_points/{batch_id % 2}"
+
+    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
+        spark = batch.sparkSession
+        arrived = track_points(batch, extra=["zone_ord", "zone_name"])
+        reader = spark.read.schema(arrived.schema)
+        known = reader.parquet(last_points(batch_id - 1)) if batch_id else spark.createDataFrame([], arrived.schema)
+        moment = F.struct(*TRACK_ORDER)
+        later = (arrived.join(known.select("vin", moment.alias("last")), "vin", "left")
+                 .where(F.col("last").isNull() | (moment > F.col("last"))).drop("last"))
+        track = (later.withColumn("is_new", F.lit(True))
+                 .unionByName(known.withColumn("is_new", F.lit(False))).persist())
+        try:
+            (track.groupBy("vin").agg(F.max_by(F.struct(*arrived.columns), moment).alias("point"))
+             .select("point.*").write.mode("overwrite").parquet(last_points(batch_id)))
+            zone_entries(track, among=F.col("is_new")).write.mode("overwrite").parquet(folder)
+        finally:
+            track.unpersist()
+
+    return start_appending(tagged, table, checkpoint, ENTRY_SCHEMA, write, available_now)

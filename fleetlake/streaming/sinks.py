@@ -16,45 +16,58 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def _batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={batch_id}"
 
 
+def start_appending(stream: DataFrame, table: str, checkpoint: str, schema: StructType | str,
+                    write: Callable[[DataFrame, int, str], None], available_now: bool = False,
+                    query_name: str | None = None) -> StreamingQuery:
+    """Call ``write(batch, batch_id, folder)`` for every micro-batch, with the
+    batch's own folder of the append table ``table``.
+
+    The table exists from the start with ``schema``, so that it can be read
+    before the first row.
+    """
+    stream.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(
+        f"{table.rstrip('/')}/stream=none/batch=0")
+    started: Future[StreamingQuery] = Future()
+
+    def write_to_folder(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id, _batch_path(f"{table.rstrip('/')}/stream={started.result().id}", batch_id))
+
+    writer = stream.writeStream.foreachBatch(write_to_folder).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    started.set_result(query)
+    return query
+
+
 def append_each_batch(stream: DataFrame, table: str, checkpoint: str,
                       report: Callable[[int, int], None] | None = None,
                       available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Append every non-empty micro-batch of ``stream`` to ``table``.
 
-    Empty micro-batches write nothing, but the table exists from the start, so
-    that it can be read before the first fact. ``report(batch_id, rows)`` is
-    called with the rows written per batch.
+    ``report(batch_id, rows)`` is called with the rows written per batch.
     """
-    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(
-        f"{table.rstrip('/')}/stream=none/batch=0")
-    started: Future[StreamingQuery] = Future()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
         batch = batch.persist()
         try:
             rows = batch.count()
             if rows:
-                batch.write.mode("overwrite").parquet(
-                    _batch_path(f"{table.rstrip('/')}/stream={started.result().id}", batch_id))
+                batch.write.mode("overwrite").parquet(folder)
             if report is not None:
                 report(batch_id, rows)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    started.set_result(query)
-    return query
+    return start_appending(stream, table, checkpoint, stream.schema, write, available_now, query_name)
 
 
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -84,6 +97,3 @@ def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], columns:
     rest = [c for c in columns if c not in keys]
     return (log.groupBy(*keys).agg(latest.alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*columns))
-
-
-
