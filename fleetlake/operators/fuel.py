@@ -98,14 +98,30 @@ def fuel_quarantine(fills: DataFrame) -> DataFrame:
             .where(F.col("check").isNotNull()))
 
 
+def km_between(earlier: str, later: str) -> Column:
+    """The difference of two odometer readings, exact to 0.1 km."""
+    return F.round(F.col(later).cast("decimal(20,6)") - F.col(earlier).cast("decimal(20,6)"), 1).cast("double")
+
+
+def odometer_steps(fills: DataFrame) -> DataFrame:
+    """Fills with a time and a reading, each with the reading and time of the
+    one before (``prev_``) and ``delta_km`` between them, null for the first."""
+    ordered = fills.where(F.col("fueled_at").isNotNull() & F.col("odometer_km").isNotNull())
+    return (with_previous_fill(ordered, ["odometer_km", "fueled_at"])
+            .withColumn("delta_km", km_between("prev_odometer_km", "odometer_km")))
+
+
+def monthly_distance(fills: DataFrame) -> DataFrame:
+    """Odometer km per (vin, UTC month); a distance counts in the month of the
+    later fill, and a reading that fell takes its distance back."""
+    return (odometer_steps(fills).groupBy("vin", F.trunc(F.to_date("fueled_at"), "month").alias("month"))
+            .agg(F.sum(F.col("delta_km").cast("decimal(20,1)")).cast("double").alias("distance_km")))
+
+
 def odometer_anomalies(fills: DataFrame, jump_km: float = ODOMETER_JUMP_KM) -> DataFrame:
     """Fills whose odometer fell ('fell') or rose by more than ``jump_km``
     ('jump') since the vehicle's previous fill with a reading."""
-    ordered = fills.where(F.col("fueled_at").isNotNull() & F.col("odometer_km").isNotNull())
-    prev = with_previous_fill(ordered, ["odometer_km"])
-    delta = F.round(F.col("odometer_km").cast("decimal(20,6)")
-                    - F.col("prev_odometer_km").cast("decimal(20,6)"), 1).cast("double")
-    d = prev.withColumn("delta_km", delta)
+    d = odometer_steps(fills)
     kind = F.when(F.col("delta_km") < 0, F.lit("fell")).when(F.col("delta_km") > jump_km, F.lit("jump"))
     return (d.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("transaction_id", "vin", "fueled_at",

@@ -233,3 +233,47 @@ def quarantine_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         "vin", "driver_id", "start_timestamp", "end_timestamp", "dt", "check")
     clean = per_row.where(F.size("_failed") == 0).select(*cols)
     return failures, clean
+
+
+def versions_on(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The version in force on each (vin, day) of ``days``: vin, day, version.
+
+    ``history`` has the columns of :func:`asset_history`. A version is in force
+    from its start date until the day before its end. Days without one are left
+    out. A vehicle's versions and days are bounded by the calendar.
+    """
+    versions = history.where(F.col("start_date").isNotNull()).select(
+        "vin", F.col("start_date").alias("day"), F.struct("driver_id", "daily_rate", "end_date").alias("version"))
+    asked = days.select("vin", "day").distinct().withColumn(
+        "version", F.lit(None).cast(versions.schema["version"].dataType))
+    # A version that starts on the day itself sorts before the day's lookup.
+    so_far = Window.partitionBy("vin").orderBy("day", F.col("version").isNull())
+    latest = (versions.unionByName(asked).withColumn("latest", F.last("version", ignorenulls=True).over(so_far))
+              .where(F.col("version").isNull() & F.col("latest").isNotNull()))
+    return (latest.where(F.col("latest.end_date").isNull() | (F.col("day") < F.col("latest.end_date")))
+            .select("vin", "day", F.col("latest").alias("version")))
+
+
+def differing_drivers(daily: DataFrame, feed: DataFrame) -> DataFrame:
+    """Periods in which two histories name different drivers for a vehicle.
+
+    Both have vin, driver_id, starts_at and ends_at (null: open), and their own
+    versions of a vehicle never overlap. Two versions share time from the later
+    start on, so every start looks up the version that each history has then.
+    """
+    version = F.struct("starts_at", "ends_at", "driver_id")
+    starts = (daily.select("vin", "starts_at", version.alias("daily"))
+              .unionByName(feed.select("vin", "starts_at", version.alias("feed")), allowMissingColumns=True)
+              .where(F.col("starts_at").isNotNull()))
+    # The default frame holds all rows of the same instant: both see each other.
+    so_far = Window.partitionBy("vin").orderBy("starts_at")
+    both = starts.select("vin", "starts_at", F.col("daily").isNotNull().alias("is_daily"),
+                         *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("daily", "feed")])
+    return (both.where(F.col("daily").isNotNull() & F.col("feed").isNotNull()
+                       & (F.col("is_daily") | (F.col("daily.starts_at") < F.col("starts_at")))
+                       & F.coalesce(F.col("starts_at") < F.least("daily.ends_at", "feed.ends_at"), F.lit(True))
+                       & ~F.col("daily.driver_id").eqNullSafe(F.col("feed.driver_id")))
+            .select("vin", F.col("starts_at").alias("overlap_start"),
+                    F.least("daily.ends_at", "feed.ends_at").alias("overlap_end"),
+                    F.col("daily.driver_id").alias("daily_driver_id"),
+                    F.col("feed.driver_id").alias("feed_driver_id")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.flags import is_overspeeding, non_nan
+from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.functions.geo import haversine_km, valid_position
 from fleetlake.operators.sequence import with_neighbor, with_running_sum
 from fleetlake.session import materialize
@@ -24,6 +24,8 @@ BUCKET_SECONDS = 900
 EPISODE_GAP_SECONDS = 600
 DWELL_GAP_SECONDS = 1800
 IDLE_GAP_SECONDS = 6 * 3600
+TRIP_GAP_SECONDS = 1800
+WEEK_SECONDS = 7 * 86400
 
 
 def time_bucket(ts: str = "event_timestamp", seconds: int = BUCKET_SECONDS) -> Column:
@@ -45,14 +47,34 @@ def with_previous_point(points: DataFrame, carry: list[str]) -> DataFrame:
     return with_neighbor(points, ["vin"], TRACK_ORDER, carry, time_bucket())
 
 
+def _step_km() -> Column:
+    return haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+
+
 def daily_distance(points: DataFrame) -> DataFrame:
     """Points and haversine km per (vin, UTC date); a step belongs to the date
     of its later point."""
     prev = with_previous_point(points, ["latitude", "longitude"])
-    step = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     return (prev.groupBy("vin", F.to_date("event_timestamp").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("points"),
-                 F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km")))
+                 F.coalesce(F.sum(_step_km()), F.lit(0.0)).alias("distance_km")))
+
+
+def distance_in_periods(points: DataFrame, periods: DataFrame) -> DataFrame:
+    """Points and km of each period that holds any.
+
+    ``periods`` has period_id, vin, period_start and period_end; a point belongs
+    to it when period_start < event_timestamp <= period_end, and brings the step
+    that ends at it. Points meet periods by vehicle and week, so a vehicle's
+    track is not gathered in one task.
+    """
+    steps = with_previous_point(points, ["latitude", "longitude"]).select(
+        "vin", "event_timestamp", _step_km().alias("km"), time_bucket(seconds=WEEK_SECONDS).alias("week"))
+    weeks = F.sequence(time_bucket("period_start", WEEK_SECONDS), time_bucket("period_end", WEEK_SECONDS))
+    return (steps.join(periods.withColumn("week", F.explode(weeks)), ["vin", "week"])
+            .where((F.col("event_timestamp") > F.col("period_start"))
+                   & (F.col("event_timestamp") <= F.col("period_end")))
+            .groupBy("period_id").agg(F.count(F.lit(1)).alias("points"), F.sum("km").alias("distance_km")))
 
 
 def running_odometer(daily: DataFrame) -> DataFrame:
@@ -119,6 +141,28 @@ def zone_visits(tagged_points: DataFrame, gap_seconds: int = DWELL_GAP_SECONDS)
                          _seconds_between("entered_at", "left_at").alias("dwell_seconds"))
 
 
+def trips(tagged_points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Maximal runs of at least two consecutive points, each at most
+    ``gap_seconds`` after the previous one."""
+    near = _seconds_between("prev_event_timestamp", "event_timestamp") <= gap_seconds
+    runs = _runs(tagged_points, F.lit(True), near, ["latitude", "longitude"])
+    place, moment = F.struct("latitude", "longitude"), F.struct(*TRACK_ORDER)
+    over = F.coalesce(is_overspeeding(F.col("speed_kmph")), F.lit(False))
+    return (runs.groupBy("vin", "run")
+            .agg(F.min("event_timestamp").alias("trip_start"), F.max("event_timestamp").alias("trip_end"),
+                 F.min_by(place, moment).alias("first"), F.max_by(place, moment).alias("last"),
+                 F.count(F.lit(1)).alias("points"),
+                 F.sum(F.when(F.col("_start") == 0, _step_km())).alias("distance_km"),
+                 F.max(non_nan(F.col("speed_kmph"))).alias("max_speed_kmph"),
+                 count_true(over).alias("overspeed_points"),
+                 count_true(F.col("zone_ord").isNotNull()).alias("zone_points"))
+            .where("points > 1")
+            .select("vin", "trip_start", "trip_end",
+                    F.col("first.latitude").alias("start_latitude"), F.col("first.longitude").alias("start_longitude"),
+                    F.col("last.latitude").alias("end_latitude"), F.col("last.longitude").alias("end_longitude"),
+                    "points", "distance_km", "max_speed_kmph", "overspeed_points", "zone_points"))
+
+
 def zone_entries(tagged_points: DataFrame, among: Column | None = None) -> DataFrame:
     """Points in a zone whose previous point was in no zone, another zone,
     or absent; with ``among``, only points for which it holds are reported."""

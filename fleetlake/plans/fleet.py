@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import fuel as fuel_ops
-from fleetlake.operators.maintenance import daily_load, maintenance_calendar, unscheduled_vehicles
+from fleetlake.operators.maintenance import daily_load, maintenance_calendar, service_intervals, unscheduled_vehicles
 from fleetlake.operators.registry import orphan_vehicles, registry_history, registry_quality
 from fleetlake.plans.common import fills, gps, snapshot
-from fleetlake.plans.history import MERGED_HISTORY_SQL, merged_history
+from fleetlake.plans.history import COVERED_DAYS_SQL, MERGED_HISTORY_SQL, assignment_cost_monthly, merged_history
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.landing import land, read_landed
 from fleetlake.sources.tables import read_table
@@ -114,6 +114,23 @@ def maintenance_overdue(spark: SparkSession, root: str) -> DataFrame:
     return unscheduled_vehicles(snapshot(spark, root), calendar(spark, root))
 
 
+def service_intervals_km(spark: SparkSession, root: str) -> DataFrame:
+    """Odometer at each scheduled service and km since the one before."""
+    return service_intervals(calendar(spark, root), fills(spark, root))
+
+
+def vehicle_running_cost_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Assignment and fuel cost per vehicle and month, and per odometer km."""
+    parts = [assignment_cost_monthly(spark, root).select("vin", "month", F.col("cost").alias("assignment_cost")),
+             fuel_cost_monthly(spark, root).select("vin", "month", F.col("cost").alias("fuel_cost")),
+             fuel_ops.monthly_distance(fills(spark, root))]
+    every = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    total = (F.col("assignment_cost") + F.col("fuel_cost")) / F.col("distance_km")
+    return (every.groupBy("vin", "month")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("assignment_cost", "fuel_cost", "distance_km")])
+            .withColumn("cost_per_km", F.when(F.col("distance_km") > 0, total)))
+
+
 def vehicle_state_of(spark: SparkSession, root: str) -> DataFrame:
     current = merged_history(spark, root).where(F.col("end_timestamp").isNull())
     reading = fuel_ops.latest_reading(fills(spark, root))
@@ -280,6 +297,37 @@ MAINTENANCE_OVERDUE_SQL = "WITH" + CALENDAR_SQL + "," + SNAPSHOT_SQL + """
 SELECT vin, model, mfg_year FROM snapshot WHERE vin NOT IN (SELECT vin FROM cal)
 """
 
+SERVICE_INTERVALS_SQL = "WITH" + CALENDAR_SQL + "," + DEDUP_SQL + """,
+  read AS (
+    SELECT vin, service_date, any_value(service_type) AS service_type,
+           arg_max(odometer_km, (fueled_at, transaction_id)) FILTER (WHERE odometer_km IS NOT NULL) AS km,
+           max(fueled_at) FILTER (WHERE odometer_km IS NOT NULL) AS read_at
+    FROM cal LEFT JOIN (SELECT vin AS v, fueled_at, transaction_id, odometer_km FROM dedup) f
+      ON vin = v AND fueled_at < CAST(service_date AS TIMESTAMPTZ) AND odometer_km IS NOT NULL
+    GROUP BY vin, service_date)
+SELECT vin, service_date, service_type, km AS odometer_km, read_at, lag(service_date) OVER w AS previous_service_date,
+       round(CAST(km AS DECIMAL(20, 6)) - CAST(lag(km) OVER w AS DECIMAL(20, 6)), 1) AS km_since_previous
+FROM read WINDOW w AS (PARTITION BY vin ORDER BY service_date)
+"""
+
+RUNNING_COST_SQL = COVERED_DAYS_SQL + "," + DEDUP_SQL + """,
+  assigned AS (
+    SELECT vin, CAST(date_trunc('month', d) AS DATE) AS month, coalesce(sum(daily_rate), 0) AS cost
+    FROM covered GROUP BY ALL),
+  steps AS (
+    SELECT transaction_id AS id, round(CAST(odometer_km AS DECIMAL(20, 6)) - CAST(lag(odometer_km) OVER (
+             PARTITION BY vin ORDER BY fueled_at, transaction_id) AS DECIMAL(20, 6)), 1) AS km
+    FROM dedup WHERE fueled_at IS NOT NULL AND odometer_km IS NOT NULL),
+  fuel AS (
+    SELECT vin, CAST(date_trunc('month', timezone('UTC', fueled_at)) AS DATE) AS month,
+           coalesce(sum(fuel_cost), 0) AS cost, coalesce(sum(km), 0) AS km
+    FROM dedup LEFT JOIN steps ON transaction_id = id WHERE fueled_at IS NOT NULL GROUP BY ALL)
+SELECT vin, month, coalesce(a.cost, 0) AS assignment_cost, coalesce(f.cost, 0) AS fuel_cost,
+       coalesce(f.km, 0) AS distance_km,
+       CASE WHEN f.km > 0 THEN (coalesce(a.cost, 0) + f.cost) / CAST(f.km AS DOUBLE) END AS cost_per_km
+FROM assigned a FULL JOIN fuel f USING (vin, month)
+"""
+
 VEHICLE_STATE_SQL = "WITH" + DEDUP_SQL + "," + MERGED_HISTORY_SQL + """,
   reading AS (
     SELECT vin, arg_max(odometer_km, (fueled_at, transaction_id)) AS odometer_km, max(fueled_at) AS last_fill_at

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.history import (HISTORY_COLUMNS, MERGED_COLUMNS, apply_changes, as_of,
                                          asset_history, changes_as_rows, conflict_audit, emit_changes,
-                                         merge_versions, parse_assignments, quarantine_changes)
+                                         differing_drivers, merge_versions, parse_assignments,
+                                         quarantine_changes)
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.landing import land, read_landed
 from fleetlake.sources.tables import overwrite_table, read_table
@@ -119,6 +120,16 @@ def driver_handover_gaps(spark: SparkSession, root: str) -> DataFrame:
         F.col("driver_id").alias("previous_driver_id"), F.col("following.driver_id").alias("next_driver_id"))
 
 
+def assignment_feeds_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which the daily assignments and the change feed disagree on a vehicle's driver."""
+    daily = rebuilt_history(spark, root).select(
+        "vin", "driver_id", F.col("start_date").cast("timestamp").alias("starts_at"),
+        F.col("end_date").cast("timestamp").alias("ends_at"))
+    feed = merged_history(spark, root).select(
+        "vin", "driver_id", F.col("start_timestamp").alias("starts_at"), F.col("end_timestamp").alias("ends_at"))
+    return differing_drivers(daily, feed)
+
+
 def history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change feed to the history table (vehicles in the feed only)
     and write the result to a new location, never over the table it read."""
@@ -373,6 +384,17 @@ SELECT 'open', vin, driver_id, epoch(start_timestamp)::BIGINT, NULL, daily_rate,
 FROM merged WHERE start_timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND start_timestamp < TIMESTAMPTZ '2026-06-02 00:00:00+00'
 """
 
+FEEDS_COMPARE_SQL = "WITH" + PARSED_ASSIGNMENTS_SQL + "," + MERGED_HISTORY_SQL + """,
+  daily AS (
+    SELECT vin, driver_id, CAST(start_date AS TIMESTAMPTZ) AS s, CAST(end_date AS TIMESTAMPTZ) AS e
+    FROM hist WHERE start_date IS NOT NULL)
+SELECT d.vin, greatest(s, start_timestamp) AS overlap_start, least(e, end_timestamp) AS overlap_end,
+       d.driver_id AS daily_driver_id, m.driver_id AS feed_driver_id
+FROM daily d JOIN merged m ON d.vin = m.vin
+WHERE (e IS NULL OR start_timestamp < e) AND (end_timestamp IS NULL OR s < end_timestamp)
+  AND d.driver_id IS DISTINCT FROM m.driver_id
+"""
+
 REGION_RATE_SUMMARY_SQL = "WITH" + MERGED_HISTORY_SQL + """
 SELECT region, CAST(date_trunc('month', timezone('UTC', start_timestamp)) AS DATE) AS month, count(*) AS versions,
        count(daily_rate) AS priced, avg(daily_rate) AS avg_rate, min(daily_rate) AS min_rate, max(daily_rate) AS max_rate

@@ -10,19 +10,22 @@ DataFrame. On a cluster the same jobs read Kafka through
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS
-from fleetlake.operators.violations import FACT_COLUMNS
+from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, unify_pings
+from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.broker import read_message_files
 from fleetlake.sources.tables import read_table, table_path
 from fleetlake.streaming import jobs
-from fleetlake.streaming.sinks import read_appended, read_upserted
+from fleetlake.streaming.sinks import append_once, read_appended, read_upserted
 
 
+CUT_OVER = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 LOG = logging.getLogger("fleetlake.streams")
 
 
@@ -55,6 +58,27 @@ def telemetry_violations_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, f"{folder}/table", FACT_COLUMNS)
 
 
+def violations_warehouse_load(spark: SparkSession, root: str, cut_over: dt.datetime = CUT_OVER,
+                              fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """One violations table of both producer formats: messages that the broker
+    received before ``cut_over`` are loaded in batch, later ones by the streams.
+
+    ``fmt`` and ``options`` are the table's file format and write options.
+    """
+    use_utc(spark)
+    folder = run_folder(spark, "violations_warehouse")
+    table, zones = f"{folder}/table", read_table(spark, root, "restricted_zones")
+    is_past = F.col("timestamp") < F.lit(cut_over)
+    gps, telemetry = [read_table(spark, root, t).where(is_past) for t in ("gps_messages", "telemetry_messages")]
+    append_once(safety_violations(decode_gps(gps), zones), table, "past-gps", fmt, options)
+    append_once(safety_violations(unify_pings(None, telemetry), zones), table, "past-telemetry", fmt, options)
+    _run([start(read_message_files(spark, table_path(root, name)).where(~is_past), zones, table,
+                f"{folder}/checkpoint/{name}", report=_log_batch, available_now=True, fmt=fmt, options=options)
+          for name, start in (("gps_messages", jobs.violations_stream),
+                              ("telemetry_messages", jobs.telemetry_violations_stream))])
+    return read_appended(spark, table, FACT_COLUMNS, fmt)
+
+
 def telemetry_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     """Decoded telemetry shown per micro-batch and kept in a file sink."""
     use_utc(spark)

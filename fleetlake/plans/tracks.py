@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
+from fleetlake.functions.geo import centi_degree_cell
 from fleetlake.operators import tracks as tr
+from fleetlake.operators.fuel import odometer_steps
+from fleetlake.operators.history import versions_on
+from fleetlake.operators.hotspots import hotspots
 from fleetlake.plans.common import fills, gps, tagged_gps
+from fleetlake.plans.history import rebuilt_history
 from fleetlake.session import materialize
 from fleetlake.sources.tables import read_table
 
@@ -51,6 +56,36 @@ def geofence_entries(spark: SparkSession, root: str) -> DataFrame:
     return tr.zone_entries(tagged_points(spark, root))
 
 
+def trip_logbook(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with its places, distance, speeds and the driver assigned on its first day."""
+    trips = materialize(tr.trips(tagged_points(spark, root)).withColumn("day", F.to_date("trip_start")), "trips")
+    assigned = versions_on(rebuilt_history(spark, root), trips)
+    return trips.join(assigned, ["vin", "day"], "left").select(
+        "vin", "trip_start", "trip_end", F.col("version.driver_id").alias("assigned_driver_id"),
+        *trips.drop("vin", "trip_start", "trip_end", "day").columns)
+
+
+def odometer_gps_check(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between a vehicle's fills by odometer and by GPS."""
+    periods = materialize(odometer_steps(fills(spark, root)).where(F.col("prev_fueled_at").isNotNull()).select(
+        F.col("transaction_id").alias("period_id"), "vin", F.col("prev_fueled_at").alias("period_start"),
+        F.col("fueled_at").alias("period_end"), F.col("delta_km").alias("odometer_delta_km")), "periods")
+    driven = tr.distance_in_periods(points(spark, root), periods.drop("odometer_delta_km"))
+    km = F.coalesce("distance_km", F.lit(0.0))
+    return periods.join(driven, "period_id", "left").select(
+        F.col("period_id").alias("transaction_id"), "vin", "period_start", "period_end", "odometer_delta_km",
+        F.coalesce("points", F.lit(0)).cast("bigint").alias("gps_points"), km.alias("gps_km"),
+        F.when(F.col("odometer_delta_km") > 0, km / F.col("odometer_delta_km")).alias("gps_share"))
+
+
+def speeding_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Areas outside restricted zones where speeding concentrates."""
+    tagged = tr.track_points(tagged_gps(spark, root), extra=["zone_ord"])
+    return hotspots(tagged.where(is_overspeeding(F.col("speed_kmph")) & F.col("zone_ord").isNull()).select(
+        "vin", centi_degree_cell(F.col("latitude")).alias("lat_cell"),
+        centi_degree_cell(F.col("longitude")).alias("long_cell")))
+
+
 def vehicle_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """One activity line per vehicle and UTC day of its track."""
     tp = tagged_points(spark, root)

@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.operators.decode import unify_pings
-from fleetlake.operators.history import asset_history, parse_assignments
+from fleetlake.operators.history import asset_history, parse_assignments, versions_on
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.plans.common import gps, tagged_gps, zones
 from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.tables import read_table
+from fleetlake.streaming.sinks import append_once, read_appended
 
 TOP_DRIVERS = 10
 
 
-def append_facts(facts: DataFrame, table: str) -> None:
-    """Append facts to the violations table; existing rows are never touched."""
-    facts.write.mode("append").parquet(table)
-
-
 def violations(spark: SparkSession, root: str) -> DataFrame:
     """Violation facts of every GPS message (the zone list is read once)."""
     return safety_violations(gps(spark, root), zones(spark, root))
@@ -29,8 +25,8 @@ def violations(spark: SparkSession, root: str) -> DataFrame:
 def safety_violations_batch(spark: SparkSession, root: str) -> DataFrame:
     """All GPS messages -> violation facts, appended to a violations table."""
     table = run_folder(spark, "violations")
-    append_facts(violations(spark, root), table)
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    append_once(violations(spark, root), table, "gps")
+    return read_appended(spark, table, FACT_COLUMNS)
 
 
 def telemetry_violations_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +36,8 @@ def telemetry_violations_batch(spark: SparkSession, root: str) -> DataFrame:
     pings = unify_pings(None, read_table(spark, root, "telemetry_messages"))
     facts = safety_violations(pings, zones(spark, root))
     table = run_folder(spark, "telemetry_violations")
-    append_facts(facts, table)
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    append_once(facts, table, "telemetry")
+    return read_appended(spark, table, FACT_COLUMNS)
 
 
 def violations_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -90,17 +86,8 @@ def violation_driver_attribution(spark: SparkSession, root: str) -> DataFrame:
     """
     v = materialize(violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
                     .withColumn("day", F.to_date("event_timestamp")))
-    versions = (asset_history(parse_assignments(read_table(spark, root, "daily_assignments")))
-                .where(F.col("start_date").isNotNull())
-                .select("vin", F.col("start_date").alias("day"),
-                        F.struct("driver_id", "daily_rate", "end_date").alias("version")))
-    days = v.select("vin", "day").distinct().withColumn("version", F.lit(None).cast(versions.schema["version"].dataType))
-    # A version that starts on the day itself sorts before the day's lookup.
-    so_far = Window.partitionBy("vin").orderBy("day", F.col("version").isNull())
-    latest = (versions.unionByName(days).withColumn("latest", F.last("version", ignorenulls=True).over(so_far))
-              .where(F.col("version").isNull()))
-    in_force = latest.where(F.col("latest.end_date").isNull() | (F.col("day") < F.col("latest.end_date")))
-    return (v.withColumnRenamed("driver_id", "reported_driver_id").join(in_force, ["vin", "day"], "left")
+    assigned = versions_on(asset_history(parse_assignments(read_table(spark, root, "daily_assignments"))), v)
+    return (v.withColumnRenamed("driver_id", "reported_driver_id").join(assigned, ["vin", "day"], "left")
             .select("vin", "event_timestamp", "speed_kmph", "is_overspeeding", "zone_name", "reported_driver_id",
-                    F.col("latest.driver_id").alias("assigned_driver_id"),
-                    F.col("latest.daily_rate").alias("daily_rate")))
+                    F.col("version.driver_id").alias("assigned_driver_id"),
+                    F.col("version.daily_rate").alias("daily_rate")))

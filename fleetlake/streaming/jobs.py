@@ -25,23 +25,23 @@ POSITION_COLUMNS = ["vin", "event_timestamp", "latitude", "longitude", "speed_km
 
 
 def violations_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
-                      report: Callable[[int, int], None] | None = None,
-                      available_now: bool = False) -> StreamingQuery:
+                      report: Callable[[int, int], None] | None = None, available_now: bool = False,
+                      fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Decode, flag and append violation facts per micro-batch.
 
     Stateless: late, repeated and out-of-order messages pass through. The
     ingestion time is the micro-batch time.
     """
     facts = safety_violations(decode_gps(messages), zones)
-    return append_each_batch(facts, table, checkpoint, report, available_now)
+    return append_each_batch(facts, table, checkpoint, report, available_now, fmt=fmt, options=options)
 
 
 def telemetry_violations_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
-                                report: Callable[[int, int], None] | None = None,
-                                available_now: bool = False) -> StreamingQuery:
+                                report: Callable[[int, int], None] | None = None, available_now: bool = False,
+                                fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """The violation stream for messages of the telemetry format."""
     facts = safety_violations(unify_pings(None, messages), zones)
-    return append_each_batch(facts, table, checkpoint, report, available_now)
+    return append_each_batch(facts, table, checkpoint, report, available_now, fmt=fmt, options=options)
 
 
 def telemetry_monitor(messages: DataFrame, checkpoint: str, table: str, rows: int = 20,

@@ -23,17 +23,25 @@ def _batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={batch_id}"
 
 
+def append_once(rows: DataFrame, table: str, load: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Append a batch load to ``table``, beside what streams and other loads
+    wrote. A load that runs again under the same name replaces its own rows."""
+    (rows.write.format(fmt).options(**(options or {})).mode("overwrite")
+     .save(_batch_path(f"{table.rstrip('/')}/stream={load}", 0)))
+
+
 def start_appending(stream: DataFrame, table: str, checkpoint: str, schema: StructType | str,
                     write: Callable[[DataFrame, int, str], None], available_now: bool = False,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Call ``write(batch, batch_id, folder)`` for every micro-batch, with the
     batch's own folder of the append table ``table``.
 
     The table exists from the start with ``schema``, so that it can be read
     before the first row.
     """
-    stream.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(
-        f"{table.rstrip('/')}/stream=none/batch=0")
+    (stream.sparkSession.createDataFrame([], schema).write.format(fmt).mode("ignore")
+     .save(_batch_path(f"{table.rstrip('/')}/stream=none", 0)))
     started: Future[StreamingQuery] = Future()
 
     def write_to_folder(batch: DataFrame, batch_id: int) -> None:
@@ -51,28 +59,31 @@ def start_appending(stream: DataFrame, table: str, checkpoint: str, schema: Stru
 
 def append_each_batch(stream: DataFrame, table: str, checkpoint: str,
                       report: Callable[[int, int], None] | None = None,
-                      available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+                      available_now: bool = False, query_name: str | None = None, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> StreamingQuery:
     """Append every non-empty micro-batch of ``stream`` to ``table``.
 
     ``report(batch_id, rows)`` is called with the rows written per batch.
+    ``fmt`` names a file format that keeps column types (parquet, ORC, Avro) and
+    ``options`` its write options.
     """
     def write(batch: DataFrame, batch_id: int, folder: str) -> None:
         batch = batch.persist()
         try:
             rows = batch.count()
             if rows:
-                batch.write.mode("overwrite").parquet(folder)
+                batch.write.format(fmt).options(**(options or {})).mode("overwrite").save(folder)
             if report is not None:
                 report(batch_id, rows)
         finally:
             batch.unpersist()
 
-    return start_appending(stream, table, checkpoint, stream.schema, write, available_now, query_name)
+    return start_appending(stream, table, checkpoint, stream.schema, write, available_now, query_name, fmt)
 
 
-def read_appended(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+def read_appended(spark: SparkSession, table: str, columns: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Rows of an append table (every batch folder), without the batch column."""
-    return spark.read.parquet(table).select(*columns)
+    return spark.read.format(fmt).load(table).select(*columns)
 
 
 def upsert_each_batch(stream: DataFrame, table: str, checkpoint: str, output_mode: str = "update",

@@ -33,6 +33,9 @@ CASES = {
     "maintenance_calendar": (fleet.maintenance_calendar_job, fleet.MAINTENANCE_CALENDAR_SQL),
     "maintenance_daily_load": (fleet.maintenance_daily_load, fleet.MAINTENANCE_DAILY_LOAD_SQL),
     "maintenance_overdue": (fleet.maintenance_overdue, fleet.MAINTENANCE_OVERDUE_SQL),
+    "service_intervals_km": (fleet.service_intervals_km, fleet.SERVICE_INTERVALS_SQL),
+    "vehicle_running_cost_monthly": (fleet.vehicle_running_cost_monthly, fleet.RUNNING_COST_SQL),
+    "assignment_feeds_compare": (history.assignment_feeds_compare, history.FEEDS_COMPARE_SQL),
     "vehicle_state": (fleet.vehicle_state, fleet.VEHICLE_STATE_SQL),
     "row_counts": (publishing.row_counts, publishing.ROW_COUNTS_SQL),
     "dated_landing": (publishing.dated_landing, publishing.DATED_LANDING_SQL),
