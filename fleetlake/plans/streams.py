@@ -122,7 +122,8 @@ def speeding_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     folder = run_folder(spark, "speeding_alerts")
     messages = read_message_files(spark, table_path(root, "gps_messages"))
-    _run(jobs.speeding_alerts(messages, f"{folder}/table", f"{folder}/checkpoint", available_now=True))
+    _run(jobs.speeding_alerts(messages, f"{folder}/alerts", f"{folder}/table", f"{folder}/checkpoint",
+                              available_now=True))
     return read_upserted(spark, f"{folder}/table", ["vin", "window_start"],
                          ["vin", "window_start", "over_points", "max_speed_kmph"])
 

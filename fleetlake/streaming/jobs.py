@@ -107,11 +107,14 @@ def violation_window_counts(messages: DataFrame, zones: DataFrame, table: str, c
     return upsert_each_batch(counts, table, checkpoint, "update", available_now)
 
 
-def speeding_alerts(messages: DataFrame, table: str, checkpoint: str, minutes: int = 10,
+def speeding_alerts(messages: DataFrame, alerts: str, table: str, checkpoint: str, minutes: int = 10,
                     min_points: int = 3, available_now: bool = False) -> StreamingQuery:
-    """(vin, window) alerts with at least ``min_points`` distinct over-limit
-    track points in an event-time window; each window keeps one row, updated
-    as points arrive, and its state is dropped after four days of lateness.
+    """Raise an alert when a vehicle has ``min_points`` distinct over-limit track
+    points in an event-time window.
+
+    Each (vin, window) is appended to ``alerts`` once, as soon as it has enough
+    points. ``table`` keeps its totals, updated as further points arrive, and
+    its state is dropped after four days of lateness.
 
     Repeats are removed by keeping the window's points as a set, so the state
     of one (vehicle, window) is bounded by what one vehicle can send in
@@ -125,11 +128,11 @@ def speeding_alerts(messages: DataFrame, table: str, checkpoint: str, minutes: i
            .groupBy("vin", F.window("event_timestamp", f"{minutes} minutes").alias("w"))
            .agg(F.collect_set(point).alias("pts")))
     speeds = F.transform("pts", lambda p: non_nan(p["speed_kmph"]))
-    alerts = (agg.where(F.size("pts") >= min_points)
+    totals = (agg.where(F.size("pts") >= min_points)
               .select("vin", F.col("w.start").alias("window_start"),
                       F.size("pts").cast("bigint").alias("over_points"),
                       F.array_max(F.filter(speeds, lambda s: s.isNotNull())).alias("max_speed_kmph")))
-    return upsert_each_batch(alerts, table, checkpoint, "update", available_now)
+    return upsert_each_batch(totals, table, checkpoint, "update", available_now, ["vin", "window_start"], alerts)
 
 
 ENTRY_COLUMNS = ["vin", "entered_at", "zone_ord", "zone_name", "previous_zone_ord"]

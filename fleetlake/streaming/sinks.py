@@ -87,12 +87,21 @@ def read_appended(spark: SparkSession, table: str, columns: Sequence[str], fmt:
 
 
 def upsert_each_batch(stream: DataFrame, table: str, checkpoint: str, output_mode: str = "update",
-                      available_now: bool = False) -> StreamingQuery:
+                      available_now: bool = False, keys: Sequence[str] = (), news: str | None = None) -> StreamingQuery:
     """Log the changed rows of each micro-batch; readers keep the newest
     version of each key (see :func:`read_upserted`). Writes touch only the
-    rows that changed, never the whole table."""
+    rows that changed, never the whole table.
+
+    The append table ``news``, if given, gets each of the ``keys`` once: the row
+    with which it first came into the table.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        if news:
+            rows = batch.sparkSession.read.parquet(table)
+            known = rows.where(F.col("batch") < batch_id).select(*keys)
+            (rows.where(F.col("batch") == batch_id).drop("batch").join(known, list(keys), "left_anti")
+             .write.mode("overwrite").parquet(_batch_path(news, batch_id)))
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -10,6 +10,7 @@ from fleetlake.functions.geo import valid_position
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, decode_telemetry
 from fleetlake.plans import streams, violations
 from fleetlake.sources.broker import read_message_files
+from fleetlake.sources.tables import MESSAGE_SCHEMA
 from fleetlake.streaming.jobs import speeding_alerts
 from fleetlake.streaming.sinks import read_upserted
 
@@ -53,13 +54,14 @@ def test_speeding_alerts_on_made_up_pings(spark, tmp_path):
         sp = "NaN" if speed != speed else repr(speed)
         value = f'{{"vehicle_id": "{vin}", "latitude": 40.0, "longitude": -100.0, "speed_kmph": {sp}, "timestamp": "{ts}"}}'
         rows.append((None, value.encode(), "t", 0, i, base, 0))
-    src = str(tmp_path / "messages")
-    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
-                                "timestamp timestamp, timestampType int").write.parquet(src)
-    table, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
-    speeding_alerts(read_message_files(spark, src), table, ckpt, available_now=True).awaitTermination()
-    got = read_upserted(spark, table, ["vin", "window_start"], ["vin", "window_start", "over_points",
-                                                                 "max_speed_kmph"]).collect()
-    assert [(r.vin, r.over_points, r.max_speed_kmph) for r in got] == [("V1", 4, 130.0)]
+    src, alerts, table, ckpt = (f"{tmp_path}/{f}" for f in ("messages", "alerts", "totals", "checkpoint"))
+    # The third delivery completes V1's alert and the last one only raises its total.
+    for part in (rows[:2], rows[2:3], rows[3:4], rows[4:]):
+        spark.createDataFrame(part, MESSAGE_SCHEMA).write.mode("append").parquet(src)
+        speeding_alerts(read_message_files(spark, src), alerts, table, ckpt, available_now=True).awaitTermination()
+    columns = ["vin", "window_start", "over_points", "max_speed_kmph"]
+    totals = read_upserted(spark, table, ["vin", "window_start"], columns).collect()
+    assert [(r.vin, r.over_points, r.max_speed_kmph) for r in totals] == [("V1", 4, 130.0)]
+    assert [(r.vin, r.over_points) for r in spark.read.parquet(alerts).collect()] == [("V1", 3)]
     decoded = decode_gps(spark.read.parquet(src))
     assert decoded.where(valid_position(F.col("latitude"), F.col("longitude"))).count() == len(pings)
