@@ -11,8 +11,9 @@ inputs that are cheap to read again, cutting lineage with
 :func:`fleetlake.session.materialize` after expensive steps such as
 decoding.
 
-The ``bucket`` expression must never decrease along ``order``; rows with a
-null bucket sort first. ``order`` is a list of column names sorted ascending
+The ``bucket`` expression must never decrease along ``order``. Neither it nor a
+key may be null, so that the join of edges keeps the window's partitioning.
+``order`` is a list of column names sorted ascending
 with nulls first; put a helper column ahead of a name to sort its nulls last.
 """
 
@@ -43,9 +44,9 @@ def _renamed_keys(keys: list[str]) -> list[Column]:
 
 
 def _key_match(keys: list[str]) -> Column:
-    cond = F.col(_B).eqNullSafe(F.col("_seq_k_bucket"))
+    cond = F.col(_B) == F.col("_seq_k_bucket")
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_seq_k_{k}"))
+        cond = cond & (F.col(k) == F.col(f"_seq_k_{k}"))
     return cond
 
 

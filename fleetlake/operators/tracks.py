@@ -4,14 +4,14 @@ Track points are pings with a vehicle, an event time and a valid position;
 repeats of the same (vin, time, position, speed) count once. A vehicle's
 points are ordered by time, then latitude, longitude and speed. Every
 per-vehicle sequence step (previous point, run numbering) goes through the
-bucketed helpers of :mod:`fleetlake.operators.sequence`, bucketed by a
-fixed slice of event time, so a vehicle sending a third of all pings is still
-spread over many tasks.
+bucketed helpers of :mod:`fleetlake.operators.sequence`. A vehicle's time is cut
+into slices of about a million points, so one that sends a third of all pings is
+spread over many tasks and an ordinary one stays in one piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
@@ -20,7 +20,7 @@ from fleetlake.operators.sequence import with_neighbor, with_running_sum
 from fleetlake.session import materialize
 
 TRACK_ORDER = ["event_timestamp", "latitude", "longitude", "_speed_null", "speed_kmph"]
-BUCKET_SECONDS = 900
+SLICE_POINTS = 1_000_000
 EPISODE_GAP_SECONDS = 600
 DWELL_GAP_SECONDS = 1800
 IDLE_GAP_SECONDS = 6 * 3600
@@ -28,8 +28,8 @@ TRIP_GAP_SECONDS = 1800
 WEEK_SECONDS = 7 * 86400
 
 
-def time_bucket(ts: str = "event_timestamp", seconds: int = BUCKET_SECONDS) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000))
+def _week(ts: str) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(WEEK_SECONDS * 1_000_000))
 
 
 def track_points(pings: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -43,8 +43,24 @@ def track_points(pings: DataFrame, extra: list[str] | None = None) -> DataFrame:
             .withColumn("_speed_null", F.col("speed_kmph").isNull()))
 
 
+def in_slices(points: DataFrame, size: int) -> DataFrame:
+    """Add ``slice``, the number of the point's part of its vehicle's time; each
+    vehicle has as many equal parts as it has ``size`` points."""
+    time = F.unix_micros("event_timestamp")
+    busy = (points.groupBy("vin")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("since"), F.max(time).alias("until"))
+            .where(F.col("n") > size)
+            .select("vin", "since", ((F.col("until") - F.col("since") + 1) * (F.lit(float(size)) / F.col("n")))
+                    .alias("width")))
+    # At most one row for every ``size`` points: small enough to send to all executors.
+    return (points.join(F.broadcast(busy), "vin", "left")
+            .select(*points.columns,
+                    F.coalesce(F.floor((time - F.col("since")) / F.col("width")), F.lit(0)).alias("slice")))
+
+
 def with_previous_point(points: DataFrame, carry: list[str]) -> DataFrame:
-    return with_neighbor(points, ["vin"], TRACK_ORDER, carry, time_bucket())
+    """Add ``slice`` and, as ``prev_`` columns, the ``carry`` values of the vehicle's point before."""
+    return with_neighbor(in_slices(points, SLICE_POINTS), ["vin"], TRACK_ORDER, carry, F.col("slice"))
 
 
 def _step_km() -> Column:
@@ -69,8 +85,8 @@ def distance_in_periods(points: DataFrame, periods: DataFrame) -> DataFrame:
     track is not gathered in one task.
     """
     steps = with_previous_point(points, ["latitude", "longitude"]).select(
-        "vin", "event_timestamp", _step_km().alias("km"), time_bucket(seconds=WEEK_SECONDS).alias("week"))
-    weeks = F.sequence(time_bucket("period_start", WEEK_SECONDS), time_bucket("period_end", WEEK_SECONDS))
+        "vin", "event_timestamp", _step_km().alias("km"), _week("event_timestamp").alias("week"))
+    weeks = F.sequence(_week("period_start"), _week("period_end"))
     return (steps.join(periods.withColumn("week", F.explode(weeks)), ["vin", "week"])
             .where((F.col("event_timestamp") > F.col("period_start"))
                    & (F.col("event_timestamp") <= F.col("period_end")))
@@ -78,10 +94,11 @@ def distance_in_periods(points: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def running_odometer(daily: DataFrame) -> DataFrame:
-    """Cumulative GPS km per vin up to and including each date."""
-    summed = with_running_sum(daily, ["vin"], ["event_date"], {"cumulative_km": F.col("distance_km")},
-                              bucket=F.trunc("event_date", "month"))
-    return summed.select("vin", "event_date", F.col("distance_km").alias("day_km"), "cumulative_km")
+    """Cumulative GPS km per vin up to and including each date; the calendar
+    bounds a vehicle's dates."""
+    so_far = Window.partitionBy("vin").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("vin", "event_date", F.col("distance_km").alias("day_km"),
+                        F.sum("distance_km").over(so_far).alias("cumulative_km"))
 
 
 def idle_gaps(points: DataFrame, min_gap_seconds: int = IDLE_GAP_SECONDS) -> DataFrame:
@@ -105,8 +122,7 @@ def _runs(points: DataFrame, member: Column, same_run: Column, carry: list[str])
     start = F.col("_member") & ~F.coalesce(F.col("prev__member") & same_run, F.lit(False))
     # The running sum reads its input twice; materialize the flagged points once.
     flagged = materialize(prev.withColumn("_start", F.when(start, 1).otherwise(0)))
-    numbered = with_running_sum(flagged,
-                                ["vin"], TRACK_ORDER, {"run": F.col("_start")}, bucket=time_bucket())
+    numbered = with_running_sum(flagged, ["vin"], TRACK_ORDER, {"run": F.col("_start")}, bucket=F.col("slice"))
     return numbered.where(F.col("_member"))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import centi_degree_cell
+from fleetlake.operators import tracks as operators
 from fleetlake.operators.fuel import odometer_steps
 from fleetlake.operators.hotspots import hotspots
 from fleetlake.operators.violations import FACT_COLUMNS
@@ -73,6 +74,15 @@ def test_distance_between_fills(spark, small_dir, by_vin):
         assert r.gps_share == (pytest.approx(sum(inside) / p.delta_km) if p.delta_km > 0 else None)
 
 
+def test_slices_of_busy_vehicles_change_nothing(spark, small_dir, monkeypatch):
+    jobs = (tracks.vehicle_idle_gaps, tracks.zone_dwell_sessions, tracks.geofence_entries)
+    whole = [job(spark, small_dir).collect() for job in jobs]
+    monkeypatch.setattr(operators, "SLICE_POINTS", 5)
+    assert operators.in_slices(tracks.points(spark, small_dir), 5).agg(F.max("slice")).first()[0] > 10
+    for job, want in zip(jobs, whole):
+        assert set(job(spark, small_dir).collect()) == set(want) and want
+
+
 def _plain_hotspots(points):
     cells = {}
     for vin, lat, long in points:
