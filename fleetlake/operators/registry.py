@@ -1,7 +1,7 @@
 """Vehicle registry: current snapshot, attribute history and quality checks.
 
 The model lookup (``vehicle_models``) is a small dimension; it is broadcast
-only after its row count is checked against a limit, otherwise joined by
+only after its size is checked against a limit, otherwise joined by
 shuffle.
 """
 
@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
+LOOKUP_BROADCAST_MAX_BYTES = 16 << 20
 MIN_YEAR, MAX_YEAR = 1990, 2027
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def checked_broadcast(df: DataFrame, max_bytes: int = LOOKUP_BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes`` as text, else ``df``."""
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def _attrs_key():
@@ -64,10 +63,9 @@ def registry_history(registry: DataFrame) -> DataFrame:
 def registry_quality(registry: DataFrame, models: DataFrame) -> DataFrame:
     """One row per (registry row, failed check): unknown_model, null_year,
     year_out_of_range, null_fuel_type, fuel_mismatch."""
-    lookup = checked_broadcast(models.select(F.col("model").alias("_m_model"),
-                                             F.col("fuel_type").alias("_m_fuel")))
     # A model listed twice would duplicate rows; the lookup is unique by model.
-    lookup = lookup.dropDuplicates(["_m_model"])
+    lookup = checked_broadcast(models.select(F.col("model").alias("_m_model"), F.col("fuel_type").alias("_m_fuel"))
+                               .dropDuplicates(["_m_model"]))
     j = registry.join(lookup, registry["model"] == lookup["_m_model"], "left")
     checks = F.array(
         F.when(F.col("_m_model").isNull(), F.lit("unknown_model")),

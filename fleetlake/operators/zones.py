@@ -14,7 +14,7 @@ row. The lookup is an equi-join on grid cells instead of a range join:
   candidate arrays are concatenated, filtered by the exact containment test
   and the smallest ``zone_ord`` wins.
 
-The candidate table is broadcast when its row count is under a checked limit
+The candidate table is broadcast when its measured size is under a limit
 and shuffled otherwise, so the same plan serves a few zones or millions. A
 short list (at most 64 zones) can instead be compiled into one ordered
 CASE WHEN with :func:`tag_zones_inline`, which needs no join at all.
@@ -30,7 +30,7 @@ from fleetlake.functions.geo import is_finite
 BASE_CELL_DEGREES = 0.05
 GLOBAL_LEVEL = 99
 MAX_LEVEL = 14          # 0.05 * 2**14 degrees covers the whole globe
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 BOUNDS = ["min_lat", "max_lat", "min_long", "max_long"]
 
@@ -81,17 +81,17 @@ def _point_cell(x: Column, level: int, base: float) -> Column:
 
 
 def tag_zones(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: str = "longitude",
-              base: float = BASE_CELL_DEGREES, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              base: float = BASE_CELL_DEGREES, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Add ``is_restricted_zone``, ``zone_ord`` and ``zone_name`` to every point.
 
     Works on batch and streaming points; ``zones`` must be a batch DataFrame.
     """
     cells = zone_cells(zones, base)
-    # One small job reads the levels in use and the candidate row count that
+    # One small job reads the levels in use and the size of all candidates, which
     # decides between a broadcast and a shuffled join.
-    meta = cells.agg(F.collect_set("level").alias("levels"), F.count(F.lit(1)).alias("rows")).first()
+    meta = cells.agg(F.collect_set("level").alias("levels"), F.sum(F.length(F.to_json("candidates"))).alias("bytes")).first()
     levels = sorted(meta["levels"])
-    small = meta["rows"] <= broadcast_max_rows
+    small = (meta["bytes"] or 0) <= broadcast_max_bytes
     out = points
     cand_cols = []
     for i, level in enumerate(levels):
