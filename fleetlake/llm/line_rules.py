@@ -4,10 +4,11 @@ A line that many documents of one host carry (a banner, a disclaimer, a list of
 links) says nothing about any of them. Lines are normalised and hashed, the
 distinct documents per host and line are counted, lines above the limits are
 removed, and a document that loses most of its text that way is rejected.
-Copies and edited copies of one document count once: documents are told apart
-by the smallest hash over their three-word windows, which small edits rarely
-change. A document that was republished a thousand times therefore keeps its
-own lines.
+Copies and edited copies of one document count once, so a document that was
+republished a thousand times keeps its own lines. Documents that carry a common
+line are told apart by the part of their text that the fewest others share, not
+by the furniture itself; only the rarest eighth is passed over, as edits make
+such text.
 
 Everything here is built from DataFrame functions and stays in the JVM.
 
@@ -31,7 +32,9 @@ MAX_REPEATED_PERCENT = 50
 MIN_LINE_DOCS = 50
 MAX_LINE_SHARE = 0.05
 MAX_REMOVED_SHARE = 0.5
-
+# Three-word windows that stand for a text, and the share of them that edits may have made.
+SKETCH_WINDOWS = 64
+EDITED_SHARE = 0.125
 
 # Repeated windows of a text up to which looking a hash up in their list beats sorting its positions.
 FEW_REPEATS = 32
@@ -57,9 +60,11 @@ def _repeated_at(windows: str, repeats: str) -> Column:
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             host_col: str = "source") -> DataFrame:
-    """One row per document: its counts, a signature that copies share and its lines.
+    """One row per document: its counts, a sketch of its text and its lines.
 
-    ``lines`` holds (position, hash, length) of each line with a word. A word is
+    ``sketch`` holds the smallest hashes of its three-word windows, cut to 31 bits.
+    ``lines`` holds (position, hash, length) of each line with a word; the hash covers
+    the host, so equal lines of two hosts differ. A word is
     repeated if it lies in a three-word window that occurs twice or more; the
     positions of such windows, in order, each add as many words as the next leaves.
     """
@@ -87,21 +92,53 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "doc", "host", "n_words", "word_chars", "n_symbols",
         (F.size("filled") - F.size(F.array_distinct(F.transform("filled", lambda e: e["raw"])))).cast("long")
         .alias("n_dup_lines"), repeated.alias("n_repeat_words"),
-        F.coalesce(F.get("ordered", F.lit(0)), F.col("doc.text"), F.lit(0)).alias("signature"),
+        F.transform(F.when(F.size("ordered") == 0, F.array("doc.text")).otherwise(
+            F.array_distinct(F.slice("ordered", 1, SKETCH_WINDOWS))), lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("sketch"),
         F.transform("filled", lambda e: F.struct(
-            e["at"].alias("at"), F.xxhash64(F.lower(F.regexp_replace(e["body"], UNEVEN_SPACE, " "))).alias("line"),
+            e["at"].alias("at"), F.xxhash64("host", F.lower(F.regexp_replace(e["body"], UNEVEN_SPACE, " "))).alias("line"),
             F.length(e["body"]).alias("size"))).alias("lines"))
 
 
+def _signatures(texts: DataFrame) -> DataFrame:
+    """(copy, signature) for texts (host, copy, sketch): edited copies of one document share a signature.
+
+    Windows are ranked by how many texts of the host hold them, in powers of two.
+    The signature is the smallest window of the rank that is reached once the
+    share that edits may have made is passed over.
+    """
+    windows = texts.select("copy", F.explode("sketch").alias("h"), "host").select(
+        "copy", F.xxhash64("host", "h").alias("window"))
+    shared = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = windows.join(shared, "window", "left").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct(
+        F.floor(F.log2(F.coalesce("n", F.lit(1)))).alias("rank"), "window"))).alias("ranked"))
+    rank = F.get("ranked", F.floor(F.size("ranked") * EDITED_SHARE).cast("int"))["rank"]
+    return ranked.withColumn("reached", rank).select("copy", F.get(F.filter(
+        "ranked", lambda e: e["rank"] == F.col("reached")), F.lit(0))["window"].alias("signature"))
+
+
 def common_lines(measured: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """(host, line) of the lines that too many distinct documents of a host carry."""
-    hosts = measured.groupBy("host").agg(F.count_distinct("signature").alias("host_docs"))
-    counts = (measured.select("host", "signature", F.explode(F.array_distinct(F.transform(
-        "lines", lambda e: e["line"]))).alias("line"))
-        .groupBy("host", "line").agg(F.count_distinct("signature").alias("docs"))
-        .where(F.col("docs") > min_docs))
-    return (counts.alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-            .where(F.col("docs") > max_share * F.col("host_docs")).select("c.host", "line"))
+    """The hashes ``line`` of the lines that too many distinct documents of a host carry.
+
+    Lines are first counted by distinct texts. Only for texts that carry a line
+    above the limit does it matter which of them are edited copies.
+    """
+    texts = measured.select("host", F.xxhash64("host", "doc.text").alias("copy"), "sketch",
+                            F.array_distinct(F.transform("lines", lambda e: e["line"])).alias("lines"))
+
+    def above_limit(carried: DataFrame, by: str, documents: DataFrame) -> DataFrame:
+        hosts = documents.groupBy("host").agg(F.count_distinct("signature").alias("host_docs"))
+        counts = carried.groupBy("host", "line").agg(F.count_distinct(by).alias("docs")).where(F.col("docs") > min_docs)
+        return (counts.alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
+                .where(F.col("docs") > max_share * F.col("host_docs")).select("line"))
+
+    documents = texts.select("host", "copy", F.get("sketch", F.lit(0)).cast("long").alias("signature"))
+    carried = texts.select("host", "copy", F.explode("lines").alias("line"))
+    carriers = materialize(carried.join(above_limit(carried, "copy", documents), "line").distinct(), "line-carriers")
+    signatures = materialize(_signatures(texts.select("host", "copy", "sketch").join(
+        carriers.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])), "line-carriers")
+    documents = documents.withColumnRenamed("signature", "first").join(signatures, "copy", "left").select(
+        "host", F.coalesce("signature", "first").alias("signature"))
+    return above_limit(carriers.join(signatures, "copy"), "signature", documents)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -115,11 +152,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     """
     measured = materialize(measure(docs, id_col, text_col, host_col), "line-rules")
     common = common_lines(measured, min_docs, max_share)
-    lines = measured.select("doc", "host", F.explode("lines").alias("e")).select(
-        "doc", "host", "e.*")
-    removed = (lines.alias("l").join(common.alias("c"), (F.col("l.line") == F.col("c.line"))
-                                     & F.col("l.host").eqNullSafe(F.col("c.host")))
-               .groupBy("l.doc").agg(F.sort_array(F.collect_set(F.struct("at", "size"))).alias("gone")))
+    lines = measured.select("doc", F.explode("lines").alias("e")).select("doc", "e.*")
+    removed = (lines.join(common, "line")
+               .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "size"))).alias("gone")))
     size = lambda entries: F.aggregate(entries, F.lit(0).cast("long"), lambda total, e: total + e["size"])
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -128,7 +163,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
             .select("m.*", F.transform("gone", lambda e: e["at"]).alias("removed_lines"),
                     gone.alias("removed_chars"), base_failed.alias("base_failed"),
                     (~base_failed & (gone <= max_removed * size(F.col("lines")))).alias("kept"))
-            .drop("lines", "signature"))
+            .drop("lines", "sketch"))
 
 
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
