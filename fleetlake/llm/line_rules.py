@@ -31,6 +31,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_LINE_DOCS = 50
 MAX_LINE_SHARE = 0.05
+# A line on over a fifth of a small host's documents, or on over 1000 of a large one's, is furniture too.
+SMALL_HOST_SHARE = 0.2
+MAX_LINE_DOCS = 1000
 MAX_REMOVED_SHARE = 0.5
 # Three-word windows that stand for a text, and the share of them that edits may have made.
 SKETCH_WINDOWS = 64
@@ -116,6 +119,17 @@ def _signatures(texts: DataFrame) -> DataFrame:
         "ranked", lambda e: e["rank"] == F.col("reached")), F.lit(0))["window"].alias("signature"))
 
 
+def line_limit(host_docs: Column, min_docs: int = MIN_LINE_DOCS, max_share: float = MAX_LINE_SHARE) -> Column:
+    """How many documents of a host may carry a line before it counts as furniture.
+
+    ``max_share`` of them, but at least ``min_docs``. Small hosts have a lower bound,
+    a fifth and two more, so that three documents are the fewest that can show
+    furniture; on large hosts the limit stops at ``MAX_LINE_DOCS``.
+    """
+    least = F.least(F.lit(float(min_docs)), SMALL_HOST_SHARE * host_docs + 2)
+    return F.least(F.greatest(max_share * host_docs, least), F.lit(float(max(min_docs, MAX_LINE_DOCS))))
+
+
 def common_lines(measured: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
     """The hashes ``line`` of the lines that too many distinct documents of a host carry.
 
@@ -127,9 +141,9 @@ def common_lines(measured: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share:
 
     def above_limit(carried: DataFrame, by: str, documents: DataFrame) -> DataFrame:
         hosts = documents.groupBy("host").agg(F.count_distinct("signature").alias("host_docs"))
-        counts = carried.groupBy("host", "line").agg(F.count_distinct(by).alias("docs")).where(F.col("docs") > min_docs)
+        counts = carried.groupBy("host", "line").agg(F.count_distinct(by).alias("docs")).where("docs > 2")
         return (counts.alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-                .where(F.col("docs") > max_share * F.col("host_docs")).select("line"))
+                .where(F.col("docs") > line_limit(F.col("host_docs"), min_docs, max_share)).select("line"))
 
     documents = texts.select("host", "copy", F.get("sketch", F.lit(0)).cast("long").alias("signature"))
     carried = texts.select("host", "copy", F.explode("lines").alias("line"))
