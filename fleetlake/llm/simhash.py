@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.rows import attach, key
 from fleetlake.operators.components import connected_components
 from fleetlake.session import materialize
 
@@ -114,11 +115,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns: the one that names the group."""
-    found = near_duplicates(docs, id_col, text_col, shingle, max_bits).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*[docs[f"`{c}`"].alias(c) for c in docs.columns]).alias("row"))
-    return rows.join(found, F.col("row")[id_col].eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    """One row of each group of near duplicates, with all its columns: the document that names the group.
+
+    Only rows that repeat a document, identifier and text, are compared with each other.
+    """
+    doc = key(docs, id_col, text_col)
+    named = docs.select(F.struct(doc["id"].isNull().alias("unnamed"), doc["id"].alias("id"), doc["text"].alias("text"))
+                        .alias("doc"), docs[f"`{text_col}`"].alias("text"))
+    found = materialize(near_duplicates(named, "doc", "text", shingle, max_bits).where("doc_id = component_id")
+                        .groupBy(F.col("doc_id").alias("doc")).agg(F.count("*").alias("copies")), "fingerprints")
+    repeated = found.where("copies > 1").select("doc", F.col("doc").alias("kept"))
+    single = attach(docs, id_col, text_col, found.where("copies = 1").select("doc")).select("row.*")
+    if repeated.isEmpty():
+        return single
+    return single.union(attach(docs, id_col, text_col, repeated).dropDuplicates(["kept"]).select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
