@@ -45,6 +45,17 @@ MAIN_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                         "span strike strong sub sup time tt u var wbr img".split())
+# Start tags that end an open element whose end tag may be left out: (start tags, elements ended, where the search stops).
+_IMPLIED_ENDS = tuple(tuple(frozenset(names.split()) for names in rule) for rule in (
+    ("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 "
+     "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul", "p",
+     "button caption object table td template th"),
+    ("li", "li", "button menu object ol table td template th ul"),
+    ("dt dd", "dt dd", "button dl object table td template th"),
+    ("option optgroup", "option", "datalist select"),
+    ("td th", "td th", "table template tr"),
+    ("tr tbody thead tfoot", "tr", "table template"),
+))
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -78,9 +89,20 @@ class _Blocks(HTMLParser):
                 return True
         return False
 
+    def _end_implied(self, tag: str) -> None:
+        for starts, ended, stops in _IMPLIED_ENDS:
+            if tag in starts:
+                for k in range(len(self.open) - 1, -1, -1):
+                    if self.open[k][0] in ended:
+                        del self.open[k:]
+                        break
+                    if self.open[k][0] in stops:
+                        break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
+            self._end_implied(tag)
         if tag not in VOID_TAGS:
             _, dropped, in_main = self.open[-1] if self.open else ("", False, False)
             dropped = dropped or self._dropped(tag, attrs, in_main)
@@ -89,6 +111,7 @@ class _Blocks(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
+            self._end_implied(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
