@@ -171,12 +171,12 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             rows = []
             for body in batch.column(1):
-                best: dict[int, dict] = {}
+                best: dict[tuple[int, str], dict] = {}
                 for line, tokens in paragraphs(body.as_py()):
                     if verdict := model.classify(tokens):
                         family, probability, match = verdict
-                        if line not in best or match > best[line]["match"]:
-                            best[line] = {"line": line, "family": family, "probability": probability, "match": match}
+                        if (line, family) not in best or match > best[line, family]["match"]:
+                            best[line, family] = {"line": line, "family": family, "probability": probability, "match": match}
                 rows.append(list(best.values()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["doc", "found"])
 
