@@ -7,8 +7,10 @@ stored, shifted by the word's offset in the window and intersected with the rest
 of the window. Frequent words never need a posting list of their own.
 
 Windows that match word by word are exact matches. Where most words of a window
-lie around its rarest word in another order or with gaps, that is a proximity
-match; those are reported but do not count as contamination.
+lie around one of its rarest words in another order, with gaps or with some words
+replaced, that is a proximity match; those are reported but do not count as
+contamination. They are looked up by as many words as it takes to meet one that
+was not replaced.
 
 The benchmark is taken in blocks of bounded size, each against all documents, so
 what is sent to the executors stays small whatever its size.
@@ -92,16 +94,27 @@ def positional_index(texts: DataFrame, words: frozenset[bytes], reach: int) -> D
     return texts.select("doc", "body").mapInArrow(post, f"doc {doc}, n_words long, postings array<{POSTING}>")
 
 
+def _anchors(window: tuple[bytes, ...], counts: dict[bytes, int], near: bool) -> list[bytes]:
+    """The rarest words of a window by which its matches are looked up; none if it can have no match.
+
+    A proximity match may lack some words of the window. One look-up more than it
+    may lack always meets a word it has; words that no text holds are lacking anyway.
+    """
+    words = set(window)
+    known = sorted((word for word in words if counts.get(word)), key=lambda word: (counts[word], word))
+    may_lack = int(len(words) - NEAR_SHARE * len(words)) if near else 0
+    return known[:max(0, may_lack - (len(words) - len(known)) + 1)]
+
+
 def _block_matches(spark: SparkSession, texts: DataFrame, items: list[tuple[object, bytes]], item_type: str,
-                   size: int) -> tuple[DataFrame, DataFrame]:
+                   size: int, near: bool) -> tuple[DataFrame, DataFrame]:
     """The index of one block of items, and its matches (doc, start, length, item_ids, exact)."""
     windows = _windows(items, size)
     counts = word_counts(texts, frozenset(word for window in windows for word in window)) if windows else {}
     rows = []
     for window, ids in windows.items():
-        offset = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i], i))
-        if counts.get(window[offset]):
-            rows.append((bytearray(window[offset]), offset, [bytearray(w) for w in window], list(ids)))
+        for word in _anchors(window, counts, near):
+            rows.append((bytearray(word), window.index(word), [bytearray(w) for w in window], list(ids)))
     index = materialize(positional_index(texts, frozenset(bytes(row[0]) for row in rows), size - 1), "postings")
     queries = spark.createDataFrame(rows, f"word binary, offset int, words array<binary>, item_ids array<{item_type}>")
     postings = index.select("doc", F.explode("postings").alias("p")).select("doc", "p.*")
@@ -114,11 +127,13 @@ def _block_matches(spark: SparkSession, texts: DataFrame, items: list[tuple[obje
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
+          item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW_WORDS,
+          near: bool = True) -> DataFrame:
     """(doc, n_words, n_hit, item_ids, near_ids) for every document.
 
     ``n_hit`` counts the words inside exact matches, ``item_ids`` lists the items
-    matched exactly and ``near_ids`` those matched by proximity only.
+    matched exactly and ``near_ids`` those matched by proximity only. Without
+    ``near`` the search is cheaper and ``near_ids`` is incomplete.
     """
     spark, texts = docs.sparkSession, bodies(docs, id_col, text_col)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").cast("binary").alias("t"))
@@ -128,7 +143,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block).where("t is not null")
         rows = [(row.item, bytes(row.t)) for row in part.toLocalIterator()]
-        index, found = _block_matches(spark, texts, rows, item_type, size)
+        index, found = _block_matches(spark, texts, rows, item_type, size, near)
         sizes, matches = sizes or index, found if matches is None else matches.union(found)
     per_doc = matches.groupBy("doc").agg(
         F.collect_set(F.when(F.col("exact"), F.struct("start", "length"))).alias("hits"),
@@ -147,7 +162,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   size: int = WINDOW_WORDS) -> DataFrame:
     """The documents, with all their columns, that hold no window of a benchmark item."""
-    clean = leaks(docs, benchmark, id_col, text_col, size=size).where("n_hit = 0").select("doc").dropDuplicates(["doc"])
+    clean = leaks(docs, benchmark, id_col, text_col, size=size, near=False).where(
+        "n_hit = 0").select("doc").dropDuplicates(["doc"])
     return attach(docs, id_col, text_col, clean).select("row.*")
 
 
