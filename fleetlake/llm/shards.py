@@ -70,7 +70,8 @@ def _cut(mixed: DataFrame, shards: int) -> DataFrame:
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     total = mixed.count()
-    numbered = mixed.join(starts, "bucket").select("row", (F.col("start") + F.col("at")).alias("place"))
+    # One row for each bucket's worth of text, so a broadcast spares the texts a second shuffle.
+    numbered = mixed.join(F.broadcast(starts), "bucket").select("row", (F.col("start") + F.col("at")).alias("place"))
     return numbered.select("row", "place", F.expr(f"place * {shards} div {max(total, 1)}").cast("int").alias("shard")).select(
         "row", "shard", (F.col("place") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")).alias("slot"))
 

@@ -23,7 +23,7 @@ def docs(spark):
 
 
 def test_every_row_has_one_place_and_shards_are_equal(docs):
-    found = placed(shards.shuffled(docs, shards=7, bucket_bytes=20_000))
+    found = placed(shards.shuffled(docs, shards=7, bucket_bytes=60_000))
     assert Counter((i, t) for *_, i, t in found) == Counter((r.doc_id, r.text) for r in docs.collect())
     sizes = Counter(shard for shard, *_ in found)
     assert sorted(sizes) == list(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
@@ -31,16 +31,16 @@ def test_every_row_has_one_place_and_shards_are_equal(docs):
 
 
 def test_copies_of_one_row_are_spread(docs):
-    found = placed(shards.shuffled(docs, shards=7, bucket_bytes=20_000))
+    found = placed(shards.shuffled(docs, shards=7, bucket_bytes=60_000))
     copies = Counter(shard for shard, _, i, _ in found if i == 7)
     assert len(copies) == 7 and max(copies.values()) < 2 * 1501 / 7
 
 
 def test_order_follows_rows_and_seed_alone(docs):
     single = docs.dropDuplicates(["doc_id"])
-    first = placed(shards.shuffled(single.repartition(3), bucket_bytes=50_000))
-    assert first == placed(shards.shuffled(single.repartition(11, "text"), bucket_bytes=50_000))
-    assert first != placed(shards.shuffled(single, seed=5, bucket_bytes=50_000))
+    first = placed(shards.shuffled(single.repartition(3), bucket_bytes=120_000))
+    assert first == placed(shards.shuffled(single.repartition(11, "text"), bucket_bytes=120_000))
+    assert first != placed(shards.shuffled(single, seed=5, bucket_bytes=120_000))
     ids = [i for *_, i, _ in first]
     ascending = sum(a < b for a, b in zip(ids, ids[1:]))
     assert 0.45 < ascending / len(ids) < 0.55
