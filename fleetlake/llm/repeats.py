@@ -38,7 +38,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.rows import attach, bodies
+from fleetlake.llm.rows import bodies, key
 from fleetlake.session import materialize
 
 WINDOW = 400
@@ -239,13 +239,25 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """All documents and columns, repeated passages cut from the text.
 
-    A character of which only some bytes are removed goes as a whole.
+    A character of which only some bytes are removed goes as a whole. ``gram`` is the
+    length of the strings that are sampled, about a quarter of ``window``.
     """
-    left = _cut(docs, id_col, text_col, window, gram, "kept string, changed boolean",
-                lambda text, gone, kept: (kept.decode("utf-8", "ignore") if gone else None, bool(gone)))
-    changes = left.where("changed").dropDuplicates(["doc"])
-    return attach(docs, id_col, text_col, changes, "left").select(*[
-        (F.coalesce("kept", F.col("row")[c]) if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = []
+        for body, found in zip(texts, spans):
+            text, gone = body.as_py(), covered(found.as_py(), window)
+            edges = [0, *(x for span in gone for x in span), len(text or b"")]
+            kept.append(text and b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "ignore"))
+        return pa.array(kept, pa.string())
+
+    rows = docs.select(F.struct(*[docs[f"`{c}`"].alias(c) for c in docs.columns]).alias("row"),
+                       F.xxhash64(key(docs, id_col, text_col)).alias("text_key"))
+    found = rows.join(repeated_starts(docs, id_col, text_col, window, gram), "text_key", "left")
+    repeated, text = F.col("spans").isNotNull(), F.col("row")[text_col].cast("string")
+    # Only texts with something to cut are sent to Python.
+    left = F.when(repeated, cut(F.when(repeated, text.cast("binary")), "spans")).otherwise(text)
+    return found.select(*[(left if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
