@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from fleetlake.llm import decontamination, line_rules, mixing, repeats, simhash
 from fleetlake.session import materialize
 
+# Fifty words of prose seldom take fewer bytes.
+PASSAGE_BYTES = 240
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and documents that consist of page furniture; cut such lines from the others."""
@@ -24,8 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of about fifty words and more that occur more than once."""
+    return repeats.without_repeats(docs, window=PASSAGE_BYTES, gram=PASSAGE_BYTES // 4).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
