@@ -157,26 +157,35 @@ def zone_visits(tagged_points: DataFrame, gap_seconds: int = DWELL_GAP_SECONDS)
                          _seconds_between("entered_at", "left_at").alias("dwell_seconds"))
 
 
-def trips(tagged_points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Maximal runs of at least two consecutive points, each at most
-    ``gap_seconds`` after the previous one."""
+def track_runs(points: DataFrame, gap_seconds: float) -> DataFrame:
+    """All points, numbered by ``run``: maximal series of a vehicle, each point at most
+    ``gap_seconds`` after the one before."""
     near = _seconds_between("prev_event_timestamp", "event_timestamp") <= gap_seconds
-    runs = _runs(tagged_points, F.lit(True), near, ["latitude", "longitude"])
+    return _runs(points, F.lit(True), near, ["latitude", "longitude"])
+
+
+def trip_totals(runs: DataFrame, **more: Column) -> DataFrame:
+    """One row per (vin, run) of :func:`track_runs` with its times, places, distance and top speed."""
     place, moment = F.struct("latitude", "longitude"), F.struct(*TRACK_ORDER)
-    over = F.coalesce(is_overspeeding(F.col("speed_kmph")), F.lit(False))
     return (runs.groupBy("vin", "run")
             .agg(F.min("event_timestamp").alias("trip_start"), F.max("event_timestamp").alias("trip_end"),
                  F.min_by(place, moment).alias("first"), F.max_by(place, moment).alias("last"),
                  F.count(F.lit(1)).alias("points"),
                  F.sum(F.when(F.col("_start") == 0, _step_km())).alias("distance_km"),
                  F.max(non_nan(F.col("speed_kmph"))).alias("max_speed_kmph"),
-                 count_true(over).alias("overspeed_points"),
-                 count_true(F.col("zone_ord").isNotNull()).alias("zone_points"))
-            .where("points > 1")
-            .select("vin", "trip_start", "trip_end",
+                 *[value.alias(name) for name, value in more.items()])
+            .select("vin", "run", "trip_start", "trip_end",
                     F.col("first.latitude").alias("start_latitude"), F.col("first.longitude").alias("start_longitude"),
                     F.col("last.latitude").alias("end_latitude"), F.col("last.longitude").alias("end_longitude"),
-                    "points", "distance_km", "max_speed_kmph", "overspeed_points", "zone_points"))
+                    "points", "distance_km", "max_speed_kmph", *more))
+
+
+def trips(tagged_points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Maximal runs of at least two consecutive points, each at most
+    ``gap_seconds`` after the previous one."""
+    over = F.coalesce(is_overspeeding(F.col("speed_kmph")), F.lit(False))
+    return trip_totals(track_runs(tagged_points, gap_seconds), overspeed_points=count_true(over),
+                       zone_points=count_true(F.col("zone_ord").isNotNull())).where("points > 1").drop("run")
 
 
 def zone_entries(tagged_points: DataFrame, among: Column | None = None) -> DataFrame:

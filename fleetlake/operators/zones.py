@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import is_finite
+from fleetlake.session import materialize
 
 BASE_CELL_DEGREES = 0.05
 GLOBAL_LEVEL = 99
@@ -84,9 +85,11 @@ def tag_zones(points: DataFrame, zones: DataFrame, lat: str = "latitude", lon: s
               base: float = BASE_CELL_DEGREES, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Add ``is_restricted_zone``, ``zone_ord`` and ``zone_name`` to every point.
 
-    Works on batch and streaming points; ``zones`` must be a batch DataFrame.
+    Works on batch and streaming points; ``zones`` must be a batch DataFrame. It is
+    read once: the lookup uses a copy of its cells in the shared folder, so a
+    stream keeps one state of the list for as long as it runs.
     """
-    cells = zone_cells(zones, base)
+    cells = materialize(zone_cells(zones, base), "zone-cells")
     # One small job reads the levels in use and the size of all candidates, which
     # decides between a broadcast and a shuffled join.
     meta = cells.agg(F.collect_set("level").alias("levels"), F.sum(F.length(F.to_json("candidates"))).alias("bytes")).first()

@@ -186,11 +186,21 @@ def _step_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(STEP_VERSIONS).parquet(f"{folder}/versions")
 
 
+def rows_landed(changes: DataFrame, steps: list[tuple[int, dt.date | None]]) -> DataFrame:
+    """The changes that landed on the dates of ``steps``, each with its ``step``; other dates are not read."""
+    numbered = changes.sparkSession.createDataFrame(steps, "step int, landed date")
+    # The scan can skip dates by a plain filter, but not by the join, in which nulls are equal.
+    dates = [landed for _, landed in steps if landed is not None]
+    wanted = F.col("dt").isin(dates)
+    if len(dates) < len(steps):
+        wanted = wanted | F.col("dt").isNull()
+    return changes.where(wanted).join(numbered, F.col("dt").eqNullSafe(F.col("landed")))
+
+
 def _apply_steps(spark: SparkSession, changes: DataFrame, folder: str, steps: list[tuple[int, dt.date]]) -> None:
     """Merge the landing dates of consecutive ``steps`` into what ``folder`` keeps."""
     first = steps[0][0]
-    numbered = spark.createDataFrame(steps, "step int, landed date")
-    rows = changes.join(numbered, F.col("dt").eqNullSafe(F.col("landed")))
+    rows = rows_landed(changes, steps)
     (rows.select("step", *changes_as_rows(changes).columns)
      .withColumn("start_timestamp", F.timestamp_seconds("start_timestamp"))
      .withColumn("end_timestamp", F.timestamp_seconds("end_timestamp"))

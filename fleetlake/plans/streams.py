@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, unify_pings
+from fleetlake.operators.history import IN_TRANSIT
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
+from fleetlake.operators.zones import tag_zones
+from fleetlake.plans.common import snapshot
+from fleetlake.plans.history import merged_history
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.broker import read_message_files
 from fleetlake.sources.tables import read_table, table_path
-from fleetlake.streaming import jobs
-from fleetlake.streaming.sinks import append_once, read_appended, read_upserted
+from fleetlake.streaming import jobs, runs
+from fleetlake.streaming.sinks import append_once, read_appended, read_merged, read_upserted
 
 
 CUT_OVER = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -103,7 +107,28 @@ def last_position_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "last_position")
     messages = read_message_files(spark, table_path(root, "gps_messages"))
     _run(jobs.last_positions(messages, f"{folder}/table", f"{folder}/checkpoint", available_now=True))
-    return read_upserted(spark, f"{folder}/table", ["vin"], jobs.POSITION_COLUMNS)
+    return read_merged(spark, f"{folder}/table", jobs.POSITION_SCHEMA).select(*jobs.POSITION_COLUMNS)
+
+
+def fleet_board_stream(spark: SparkSession, root: str) -> DataFrame:
+    """A board of the fleet: each registered vehicle's place, driver, and whether it is in a restricted zone."""
+    use_utc(spark)
+    folder = run_folder(spark, "fleet_board")
+    gps, telemetry = (read_message_files(spark, table_path(root, t)) for t in ("gps_messages", "telemetry_messages"))
+    _run(jobs.last_positions(gps, f"{folder}/positions", f"{folder}/checkpoint", telemetry, available_now=True))
+    return fleet_board(read_merged(spark, f"{folder}/positions", jobs.POSITION_SCHEMA),
+                       read_table(spark, root, "restricted_zones"), snapshot(spark, root), merged_history(spark, root))
+
+
+def fleet_board(positions: DataFrame, zones: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per vehicle of ``registry`` with its latest position, that position's zone and its current driver."""
+    placed = tag_zones(positions, zones).drop("driver_id", "partition", "offset", "zone_ord")
+    current = history.where(F.col("status") == IN_TRANSIT).select(
+        "vin", F.col("driver_id").alias("assigned_driver_id"), "region")
+    return registry.select("vin", "model").join(placed, "vin", "left").join(current, "vin", "left").select(
+        "vin", "model", "event_timestamp", "latitude", "longitude", "speed_kmph", "source",
+        F.coalesce("is_restricted_zone", F.lit(False)).alias("is_restricted_zone"), "zone_name",
+        "assigned_driver_id", "region")
 
 
 def violation_counts_window_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -113,8 +138,8 @@ def violation_counts_window_stream(spark: SparkSession, root: str) -> DataFrame:
     messages = read_message_files(spark, table_path(root, "gps_messages"))
     _run(jobs.violation_window_counts(messages, read_table(spark, root, "restricted_zones"),
                                       f"{folder}/table", f"{folder}/checkpoint", available_now=True))
-    return read_upserted(spark, f"{folder}/table", ["window_start"],
-                         ["window_start", "window_end", "violations", "overspeed", "in_zone"])
+    return jobs.read_window_counts(spark, f"{folder}/table").select(
+        "window_start", "window_end", "violations", "overspeed", "in_zone")
 
 
 def speeding_alert_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +161,22 @@ def geofence_entry_stream(spark: SparkSession, root: str) -> DataFrame:
     _run(jobs.geofence_entry_stream(messages, read_table(spark, root, "restricted_zones"),
                                     f"{folder}/table", f"{folder}/checkpoint", available_now=True))
     return read_appended(spark, f"{folder}/table", jobs.ENTRY_COLUMNS)
+
+
+def trip_close_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Trips reported live and corrected by late points."""
+    use_utc(spark)
+    folder = run_folder(spark, "trips_live")
+    _run(runs.trip_stream(read_message_files(spark, table_path(root, "gps_messages")), f"{folder}/table",
+                          f"{folder}/checkpoint", available_now=True))
+    return runs.read_reports(spark, f"{folder}/table")
+
+
+def violation_notice_stream(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per vehicle and hour of violations, sent with the first one."""
+    use_utc(spark)
+    folder = run_folder(spark, "violation_notices")
+    _run(runs.violation_notices(read_message_files(spark, table_path(root, "gps_messages")),
+                                read_table(spark, root, "restricted_zones"), f"{folder}/table",
+                                f"{folder}/checkpoint", available_now=True))
+    return runs.read_reports(spark, f"{folder}/table")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +16,16 @@ from fleetlake.functions.flags import is_overspeeding, non_nan
 from fleetlake.functions.geo import is_finite, valid_position
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, decode_telemetry, unify_pings
 from fleetlake.operators.tracks import TRACK_ORDER, track_points, zone_entries
-from fleetlake.operators.violations import safety_violations
+from fleetlake.operators.violations import flag_violations, safety_violations
 from fleetlake.operators.zones import tag_zones
-from fleetlake.streaming.sinks import append_each_batch, start_appending, upsert_each_batch
+from fleetlake.streaming.sinks import (append_each_batch, merge_each_batch, read_upserted, start_appending,
+                                        upsert_each_batch)
 
 LATENESS = "4 days"
+CLOCK_LEAD = "1 hour"
 POSITION_COLUMNS = ["vin", "event_timestamp", "latitude", "longitude", "speed_kmph", "driver_id"]
+POSITION_SCHEMA = ("vin string, event_timestamp timestamp, latitude double, longitude double, speed_kmph double, "
+                   "driver_id string, source string, partition int, offset bigint")
 
 
 def violations_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
@@ -78,35 +82,62 @@ def distinct_messages(messages: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def last_positions(messages: DataFrame, table: str, checkpoint: str,
+def last_positions(messages: DataFrame, table: str, checkpoint: str, telemetry: DataFrame | None = None,
                    available_now: bool = False) -> StreamingQuery:
-    """Keep each vehicle's latest position (greatest event time, ties to the
-    lowest partition then offset); a late message never replaces a newer one.
-    Changed vehicles are upserted per micro-batch."""
-    d = decode_gps(messages).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull()
-                                   & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
-    order = F.struct("event_timestamp", (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"))
-    latest = (d.groupBy("vin")
-              .agg(F.max_by(F.struct(*POSITION_COLUMNS[1:]), order).alias("r"))
-              .select("vin", *[F.col(f"r.{c}").alias(c) for c in POSITION_COLUMNS[1:]]))
-    return upsert_each_batch(latest, table, checkpoint, "update", available_now)
+    """Keep a table of each vehicle's latest position (see ``POSITION_SCHEMA``).
+
+    The greatest event time wins, ties go to the GPS format, then the lowest partition
+    and offset; a late message never replaces a newer position. ``telemetry`` adds
+    messages of the second format. Read the table with :func:`read_merged`.
+    """
+    pings = unify_pings(messages, telemetry).where(
+        F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull()
+        & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+    order = F.struct("event_timestamp", F.col("source") == "gps", -F.col("partition"), -F.col("offset"))
+    return merge_each_batch(pings.select(*[f.split()[0] for f in POSITION_SCHEMA.split(", ")]), table, checkpoint,
+                            ["vin"], order, available_now)
+
+
+def _clock(lead: str = CLOCK_LEAD) -> Column:
+    """Event time for watermarks, held to the broker's time plus ``lead``.
+
+    A vehicle whose clock is years ahead would otherwise move the watermark there and
+    make the messages of all others late.
+    """
+    return F.least("event_timestamp", F.col("broker_time") + F.expr(f"INTERVAL {lead}"))
+
+
+def _window_start(minutes: int) -> Column:
+    """Start of the event-time window of a row, aligned to the epoch; Spark's own windows allow only one per query."""
+    size = minutes * 60_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros("event_timestamp") / size) * size).alias("window_start")
 
 
 def violation_window_counts(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
                             minutes: int = 15, available_now: bool = False) -> StreamingQuery:
     """Violations per event-time window, accepting messages four days late.
-    Window state older than the lateness bound is dropped."""
-    facts = (safety_violations(decode_gps(messages), zones).where(F.col("event_timestamp").isNotNull())
-             .withWatermark("event_timestamp", LATENESS))
-    counts = (facts.groupBy(F.window("event_timestamp", f"{minutes} minutes").alias("w"))
+    State is dropped a day after the lateness bound.
+
+    Counts are kept per window and ``received`` day (see :func:`_clock`), which differ
+    only for vehicles whose clock is ahead; :func:`read_window_counts` adds them up."""
+    facts = (flag_violations(decode_gps(messages), zones).where("is_violation and event_timestamp is not null")
+             .withColumn("clock", _clock()).withWatermark("clock", LATENESS))
+    counts = (facts.groupBy(_window_start(minutes), F.window("clock", "1 day").alias("received"))
               .agg(F.count(F.lit(1)).alias("violations"),
                    F.count(F.when(F.col("is_overspeeding"), 1)).alias("overspeed"),
                    F.count(F.when(F.col("is_restricted_zone"), 1)).alias("in_zone"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "violations", "overspeed", "in_zone"))
+              .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+                      F.col("received.start").alias("received"), "violations", "overspeed", "in_zone"))
     return upsert_each_batch(counts, table, checkpoint, "update", available_now)
 
 
+def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per window from the table that :func:`violation_window_counts` fills."""
+    counts = ["violations", "overspeed", "in_zone"]
+    rows = read_upserted(spark, table, ["window_start", "received"], ["window_start", "received", "window_end", *counts])
+    return rows.groupBy("window_start", "window_end").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def speeding_alerts(messages: DataFrame, alerts: str, table: str, checkpoint: str, minutes: int = 10,
                     min_points: int = 3, available_now: bool = False) -> StreamingQuery:
     """Raise an alert when a vehicle has ``min_points`` distinct over-limit track
@@ -114,7 +145,8 @@ def speeding_alerts(messages: DataFrame, alerts: str, table: str, checkpoint: st
 
     Each (vin, window) is appended to ``alerts`` once, as soon as it has enough
     points. ``table`` keeps its totals, updated as further points arrive, and
-    its state is dropped after four days of lateness.
+    its state is dropped a day after four days of lateness. Points of a vehicle
+    whose clock is ahead count together if they were received on one day.
 
     Repeats are removed by keeping the window's points as a set, so the state
     of one (vehicle, window) is bounded by what one vehicle can send in
@@ -124,12 +156,12 @@ def speeding_alerts(messages: DataFrame, alerts: str, table: str, checkpoint: st
                   & valid_position(F.col("latitude"), F.col("longitude"))
                   & F.coalesce(is_overspeeding(F.col("speed_kmph")), F.lit(False)))
     point = F.struct("event_timestamp", "latitude", "longitude", "speed_kmph")
-    agg = (pts.withWatermark("event_timestamp", LATENESS)
-           .groupBy("vin", F.window("event_timestamp", f"{minutes} minutes").alias("w"))
+    agg = (pts.withColumn("clock", _clock()).withWatermark("clock", LATENESS)
+           .groupBy("vin", _window_start(minutes), F.window("clock", "1 day"))
            .agg(F.collect_set(point).alias("pts")))
     speeds = F.transform("pts", lambda p: non_nan(p["speed_kmph"]))
     totals = (agg.where(F.size("pts") >= min_points)
-              .select("vin", F.col("w.start").alias("window_start"),
+              .select("vin", "window_start",
                       F.size("pts").cast("bigint").alias("over_points"),
                       F.array_max(F.filter(speeds, lambda s: s.isNotNull())).alias("max_speed_kmph")))
     return upsert_each_batch(totals, table, checkpoint, "update", available_now, ["vin", "window_start"], alerts)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fleetlake.operators.history import changes_as_rows, merge_versions
-from fleetlake.plans.history import replay_history
+from fleetlake.plans.history import replay_history, rows_landed
 
 
 def _check(got, landed):
@@ -40,3 +42,14 @@ def test_version_taken_back_and_null_keys(spark, tmp_path):
     got = replay_history(spark, rows, str(tmp_path / "history"), dates_per_job=1)
     _check(got, rows)
     assert {r.vin for r in got.collect()} == {None, "V2"}
+
+
+def test_a_replay_reads_only_the_dates_it_applies(spark, tmp_path):
+    days = [dt.date(2026, 1, d) for d in range(1, 6)]
+    spark.createDataFrame([("V", d) for d in days] + [("W", None)], "vin string, dt date").write.partitionBy(
+        "dt").parquet(f"{tmp_path}/changes")
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    found = rows_landed(changes, [(7, days[1]), (8, None)])
+    assert sorted((r.vin, r.step) for r in found.collect()) == [("V", 7), ("W", 8)]
+    assert len([line for line in found._jdf.queryExecution().toString().split("\n")
+                if "PartitionFilters: [" in line and "2026-01-02" in line]) >= 1

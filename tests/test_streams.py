@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from fleetlake.operators.decode import decode_gps
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.sources.broker import read_message_files
-from fleetlake.streaming.jobs import last_positions, violations_stream
-from fleetlake.streaming.sinks import read_appended, read_upserted
+from fleetlake.streaming.jobs import POSITION_SCHEMA, last_positions, violations_stream
+from fleetlake.streaming.sinks import read_appended, read_merged
 
 VALUE_COLUMNS = [c for c in FACT_COLUMNS if c != "ingestion_time"]
 
@@ -36,7 +36,7 @@ def test_last_position_stream_equals_batch(spark, small_dir, tmp_path):
     path = f"{small_dir}/gps_messages.parquet"
     table, ckpt = str(tmp_path / "pos"), str(tmp_path / "ckpt")
     last_positions(read_message_files(spark, path), table, ckpt, available_now=True).awaitTermination()
-    got = read_upserted(spark, table, ["vin"], ["vin", "event_timestamp", "latitude", "longitude"])
+    got = read_merged(spark, table, POSITION_SCHEMA)
     d = decode_gps(spark.read.parquet(path)).where(
         F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
