@@ -39,14 +39,26 @@ NOTICES = {
     "BSD": ["Licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "GPL": ["This work is licensed under the GNU General Public License",
-            "under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "GNU Lesser General Public License", "GNU Affero General Public License"],
+            "under the terms of the GNU General Public License",
+            "under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "LGPL": ["This library is licensed under the GNU Lesser General Public License",
+             "under the terms of the GNU Lesser General Public License",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License",
+             "under the terms of the GNU Affero General Public License",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "ISC": ["Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "EPL": ["made available under the terms of the Eclipse Public License 2.0"],
+    "ODbL": ["made available under the Open Database License",
+             "Any rights in individual contents of the database are licensed under the Database Contents License"],
     "MPL": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 License"],
     "public domain": ["dedicated to the public domain under CC0 1.0 Universal",
-                      "This work is in the public domain"],
+                      "This work is in the public domain",
+                      "This is free and unencumbered software released into the public domain"],
     "all rights reserved": ["All rights reserved", "Copyright. All rights reserved. No part may be reproduced"],
 }
 FAMILIES = ["", *NOTICES]
@@ -56,6 +68,8 @@ MAX_BACKGROUND = 3000
 COPIES = 60
 CONFIRMED = 0.6
 FALSE_ALARMS = 0.001
+
+
 def _grams(tokens: list[bytes]) -> set[bytes]:
     return {*tokens, *(a + b" " + b for a, b in zip(tokens, tokens[1:]))}
 
@@ -160,9 +174,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     paragraph; ``licence`` is the family of the most certain one, null if none.
     """
     texts = bodies(docs, id_col, text_col)
-    last_lines = texts.select("doc", F.substring(F.element_at(F.split(F.col("body").cast("string"), "\n"), -1), 1, 1000)
-                              .cast("binary").alias("line"))
-    sample = bounded_sample(last_lines, F.col("doc"), max_background)
+    # A paragraph from anywhere in each text, and 1,000 characters from anywhere in it.
+    draw, lines = F.xxhash64("doc"), F.split(F.col("body").cast("string"), "\n")
+    line = F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int"))
+    begin = F.pmod(F.shiftrightunsigned(draw, 20), F.greatest(F.length("line") - 999, F.lit(1))) + 1
+    drawn = texts.select("doc", line.alias("line")).select(
+        "doc", F.substring("line", begin.cast("int"), F.lit(1000)).cast("binary").alias("line"))
+    sample = bounded_sample(drawn, F.col("doc"), max_background)
     model = train([bytes(row.line) for row in sample.collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ in how much junk they hold, so the share of good documents is estimated per host
 and per path below it, by hierarchical empirical Bayes: every level is drawn
 towards the level above, the more so the fewer documents it has. How strongly is
 read off the data, from how much the hosts differ beyond chance. The document's
-odds are then multiplied by how much better or worse its path is than the corpus.
+odds are then multiplied by how much better or worse the other documents of its path
+are than the corpus.
 
 The regression is fitted on a bounded sample of labelled documents. Scores and
 site statistics cover all documents and stay in the JVM.
@@ -100,14 +101,17 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return min(max(mean * (1 - mean) / between - 1, 1.0), 1e4) if between > 0 else 1e4
 
     at_host, at_path = strength(hosts), strength(paths)
-    posteriors = hosts.select("host", ((F.col("good") + at_host * mean) / (F.col("n") + at_host)).alias("host_quality"))
-    sites = paths.alias("p").join(posteriors.alias("h"), F.col("p.host").eqNullSafe(F.col("h.host"))).select(
-        "p.host", "path", "host_quality",
-        ((F.col("good") + at_path * F.col("host_quality")) / (F.col("n") + at_path)).alias("path_quality"))
+    sites = paths.alias("p").join(hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n"), F.col("good").alias(
+        "host_good")), F.col("p.host").eqNullSafe(F.col("of"))).drop("of")
+    # A document's own score is evidence of its own already, so its site is judged by the others.
+    others = lambda good, n, weight, prior: (F.col(good) - F.col("own") + weight * prior) / (F.col(n) - 1 + weight)
+    judged = own.alias("d").join(sites.alias("s"), F.col("d.host").eqNullSafe(F.col("s.host"))
+                                 & F.col("d.path").eqNullSafe(F.col("s.path"))).withColumn(
+        "host_quality", others("host_good", "host_n", at_host, F.lit(mean))).withColumn(
+        "path_quality", others("good", "n", at_path, F.col("host_quality")))
     combined = 1 / (1 + F.exp(-(logit(F.col("own")) + logit(F.col("path_quality")) - logit(F.lit(mean)))))
-    return own.alias("d").join(sites.alias("s"), F.col("d.host").eqNullSafe(F.col("s.host"))
-                               & F.col("d.path").eqNullSafe(F.col("s.path"))).select(
-        "doc", "own", "host_quality", "path_quality", combined.alias("quality"), (combined >= 0.5).alias("kept"))
+    return judged.select("doc", "own", "host_quality", "path_quality", combined.alias("quality"),
+                         (combined >= 0.5).alias("kept"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,8 +58,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url
     """The captures with ``blocked``, the ``categories`` that hold them and the ``patterns`` that matched."""
     intervals = validity_intervals(entries)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
-    keys = captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("at")).where("at is not null").distinct()
-    found = (keys.select("url", "at", F.explode(lookup_patterns(F.col("url"), depth)).alias("pattern"))
+    # The patterns are worked out where the captures are read, before few tasks are left.
+    keys = captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("at")).where("at is not null").withColumn(
+        "covering", lookup_patterns(F.col("url"), depth)).distinct()
+    found = (keys.select("url", "at", F.explode("covering").alias("pattern"))
              .join(intervals, "pattern").where("at >= begins and (ends is null or at < ends)")
              .groupBy("url", "at").agg(F.sort_array(F.collect_set("category")).alias("categories"),
                                        F.sort_array(F.collect_set("pattern")).alias("patterns")))
