@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 SPEED_LIMIT_KMPH = 110.0
 
 
-def is_overspeeding(speed: Column, limit: float = SPEED_LIMIT_KMPH) -> Column:
+def is_overspeeding(speed: Column, limit: float | Column = SPEED_LIMIT_KMPH) -> Column:
     """speed > limit. Exactly the limit is legal, NaN ranks above every number
     (so it counts as over) and a null speed gives null."""
-    return speed > F.lit(float(limit))
+    return speed > F.lit(limit).cast("double")
 
 
 def non_nan(x: Column) -> Column:

@@ -88,3 +88,16 @@ def orphan_vehicles(registry: DataFrame, sources: dict[str, DataFrame]) -> DataF
         used = part if used is None else used.unionByName(part)
     known = registry.select("vin").distinct()
     return used.join(known, "vin", "left_anti").select("vin", "source", "rows")
+
+
+def vehicle_limits(snapshot: DataFrame, model_limits: DataFrame) -> DataFrame:
+    """(vin, speed_limit_kmph) for each vehicle whose model has a limit.
+
+    Model names match whatever their case and surrounding spaces; of several limits
+    the lowest holds.
+    """
+    folded = lambda name: F.lower(F.upper(F.regexp_replace(name, r"^\s+|\s+$", "")))
+    limits = (model_limits.where("model is not null and speed_limit_kmph is not null")
+              .groupBy(folded("model").alias("name")).agg(F.min("speed_limit_kmph").alias("speed_limit_kmph")))
+    return snapshot.where("vin is not null").select("vin", folded("model").alias("name")).join(
+        checked_broadcast(limits), "name").select("vin", "speed_limit_kmph")

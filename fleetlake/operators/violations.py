@@ -14,8 +14,8 @@ FACT_COLUMNS = ["vin", "driver_id", "speed_kmph", "latitude", "longitude", "even
 
 
 def flag_violations(pings: DataFrame, zones: DataFrame,
-                    limit: float = SPEED_LIMIT_KMPH) -> DataFrame:
-    """Add the speed and zone flags and their three-valued OR.
+                    limit: float | Column = SPEED_LIMIT_KMPH) -> DataFrame:
+    """Add the speed and zone flags and their three-valued OR. ``limit`` may be a column of the pings.
 
     ``is_restricted_zone`` is never null; ``is_overspeeding`` is null for a
     null speed, so ``is_violation`` is null when the speed is unknown outside

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.functions.geo import centi_degree_cell
 from fleetlake.operators import tracks as tr
+from fleetlake.operators.encounters import daily_encounters
 from fleetlake.operators.fuel import odometer_steps
 from fleetlake.operators.history import versions_on
 from fleetlake.operators.hotspots import hotspots
@@ -56,6 +57,11 @@ def geofence_entries(spark: SparkSession, root: str) -> DataFrame:
     return tr.zone_entries(tagged_points(spark, root))
 
 
+def vehicle_encounters_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of moving vehicles that came within a kilometre and ten minutes of each other, per day."""
+    return daily_encounters(materialize(tr.track_points(gps(spark, root)).where("speed_kmph > 0")))
+
+
 def trip_logbook(spark: SparkSession, root: str) -> DataFrame:
     """Every trip with its places, distance, speeds and the driver assigned on its first day."""
     trips = materialize(tr.trips(tagged_points(spark, root)).withColumn("day", F.to_date("trip_start")), "trips")

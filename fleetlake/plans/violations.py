@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
+from fleetlake.functions.flags import SPEED_LIMIT_KMPH, count_true, is_overspeeding, non_nan
 from fleetlake.operators.decode import unify_pings
 from fleetlake.operators.history import asset_history, parse_assignments, versions_on
-from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
-from fleetlake.plans.common import gps, tagged_gps, zones
+from fleetlake.operators.registry import vehicle_limits
+from fleetlake.operators.violations import FACT_COLUMNS, flag_violations, safety_violations
+from fleetlake.operators.zone_summaries import summarise_days, vehicles_in_periods
+from fleetlake.plans.common import gps, snapshot, tagged_gps, zones
 from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming.sinks import append_once, read_appended
@@ -40,6 +42,23 @@ def telemetry_violations_batch(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, table, FACT_COLUMNS)
 
 
+def model_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Violation facts that hold each vehicle to its model's speed limit, or to the general one without such a limit."""
+    limits = vehicle_limits(snapshot(spark, root), read_table(spark, root, "model_speed_limits"))
+    pings = gps(spark, root).join(limits, "vin", "left").withColumn(
+        "speed_limit_kmph", F.coalesce("speed_limit_kmph", F.lit(SPEED_LIMIT_KMPH)))
+    return flag_violations(pings, zones(spark, root), F.col("speed_limit_kmph")).where("is_violation").select(
+        "vin", "driver_id", "speed_kmph", "speed_limit_kmph", "latitude", "longitude", "event_timestamp",
+        "is_overspeeding", "is_restricted_zone", "zone_name", "is_violation")
+
+
+def zone_vehicles_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Different vehicles per zone and month, quarter and year, totalled from stored daily summaries."""
+    table = run_folder(spark, "zone_days")
+    summarise_days(tagged_gps(spark, root), table)
+    return vehicles_in_periods(spark, table)
+
+
 def violations_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations per vin and UTC day, split by speed and zone, with top speed."""
     v = violations(spark, root).where(F.col("vin").isNotNull() & F.col("event_timestamp").isNotNull())
