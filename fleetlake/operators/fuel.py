@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.flags import count_true
+
 FILL_COLUMNS = ["transaction_id", "vin", "fueled_at", "fuel_liters", "fuel_cost", "odometer_km", "dt"]
 TOLERANCE = "0.12"
 ROLLING_FILLS = 5
@@ -21,13 +23,17 @@ def _desc_nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNotNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
 
 
+def _landing_order() -> Column:
+    """What decides between landings of one transaction; the greatest wins."""
+    return F.struct(F.col("dt").alias("dt"), *_desc_nulls_last("fuel_liters"),
+                    *_desc_nulls_last("odometer_km"), *_desc_nulls_last("fuel_cost"),
+                    *_desc_nulls_last("fueled_at"), F.col("vin").alias("tie"))
+
+
 def dedup_fills(fills: DataFrame) -> DataFrame:
     """One row per transaction_id: the latest landing wins, then the greatest
     litres, odometer, cost and time (nulls last); the row is kept unchanged."""
-    key = F.struct(F.col("dt").alias("dt"), *_desc_nulls_last("fuel_liters"),
-                   *_desc_nulls_last("odometer_km"), *_desc_nulls_last("fuel_cost"),
-                   *_desc_nulls_last("fueled_at"), F.col("vin").alias("tie"))
-    best = F.max(F.struct(key.alias("k"), *[F.col(c) for c in FILL_COLUMNS if c != "transaction_id"]))
+    best = F.max(F.struct(_landing_order().alias("k"), *[F.col(c) for c in FILL_COLUMNS if c != "transaction_id"]))
     return (fills.groupBy("transaction_id").agg(best.alias("r"))
             .select("transaction_id", *[F.col(f"r.{c}").alias(c) for c in FILL_COLUMNS
                                         if c != "transaction_id"]))
@@ -142,6 +148,31 @@ def monthly_cost(fills: DataFrame) -> DataFrame:
                               F.sum(F.when(priced, F.col("fuel_liters")))).alias("cost_per_litre")))
 
 
+def restated_months(fills: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Months per vehicle whose fills, litres or cost are no longer those known when the month closed.
+
+    A landing counted at the close of its month if it had landed by the month's last day
+    and the next landing of its transaction had not. It counts now if it is the last one.
+    """
+    later = Window.partitionBy("transaction_id").orderBy(_landing_order())
+    landings = (fills.withColumn("next_dt", F.lead("dt").over(later)).where("fueled_at is not null")
+                .withColumn("month", F.trunc(F.to_date("fueled_at"), "month")))
+    closed = F.last_day("month")
+    at_close = (F.col("dt") <= closed) & (F.col("next_dt").isNull() | (F.col("next_dt") > closed))
+    figures = []
+    for name, counts in (("at_close", at_close), ("now", F.col("next_dt").isNull())):
+        figures += [count_true(counts).alias(f"fills_{name}"),
+                    F.coalesce(F.sum(F.when(counts, F.col("fuel_liters"))), F.lit(0.0)).alias(f"litres_{name}"),
+                    F.coalesce(F.sum(F.when(counts, F.col("fuel_cost"))), F.lit(0.0)).alias(f"cost_{name}")]
+
+    def differs(name: str) -> Column:
+        before, now = F.col(f"{name}_at_close"), F.col(f"{name}_now")
+        return ~before.eqNullSafe(now) & (F.abs(before - now) >= tolerance)
+
+    return (landings.groupBy("vin", "month").agg(*figures).where(differs("fills") | differs("litres") | differs("cost"))
+            .select("vin", "month", *[f"{c}_{when}" for c in ("fills", "litres", "cost") for when in ("at_close", "now")]))
+
+
 def model_monthly_efficiency(efficiency: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Measured km/L per (model, UTC month) against the model baseline."""
     snap = snapshot.where(F.col("model").isNotNull()).select(

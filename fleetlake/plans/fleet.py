@@ -81,6 +81,12 @@ def fuel_cost_monthly(spark: SparkSession, root: str) -> DataFrame:
     return fuel_ops.monthly_cost(fills(spark, root))
 
 
+def fuel_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fuel figures that changed after the month was closed."""
+    use_utc(spark)
+    return fuel_ops.restated_months(read_table(spark, root, "fuel_fills"))
+
+
 def model_efficiency_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Measured efficiency per model and month against the model baseline."""
     return fuel_ops.model_monthly_efficiency(efficiency(spark, root), snapshot(spark, root))
