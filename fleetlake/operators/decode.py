@@ -92,11 +92,11 @@ def unify_pings(gps: DataFrame | None, telemetry: DataFrame | None) -> DataFrame
     parts = []
     if gps is not None:
         parts.append(decode_gps(gps).select(
-            F.lit("gps").alias("source"), "partition", "offset", "vin", "driver_id",
+            F.lit("gps").alias("source"), "partition", "offset", "broker_time", "vin", "driver_id",
             "speed_kmph", "latitude", "longitude", "event_timestamp"))
     if telemetry is not None:
         parts.append(decode_telemetry(telemetry).select(
-            F.lit("telemetry").alias("source"), "partition", "offset", "vin", "driver_id",
+            F.lit("telemetry").alias("source"), "partition", "offset", "broker_time", "vin", "driver_id",
             F.col("speed").cast("double").alias("speed_kmph"),
             F.col("lat").alias("latitude"), F.col("long").alias("longitude"),
             parse_event_time(F.col("event_timestamp")).alias("event_timestamp")))

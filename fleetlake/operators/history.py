@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import parse_day
+from fleetlake.operators.sequence import with_carried
+from fleetlake.session import materialize
 
 IN_TRANSIT = "IN-TRANSIT"
 ARCHIVED = "ARCHIVED"
@@ -254,6 +256,26 @@ def versions_on(history: DataFrame, days: DataFrame) -> DataFrame:
             .select("vin", "day", F.col("latest").alias("version")))
 
 
+def with_version_at(history: DataFrame, facts: DataFrame, at: str) -> DataFrame:
+    """``facts`` with ``version``, the version of the merged ``history`` in force at the time ``at``, or null.
+
+    A version is in force from its start until just before its end. Facts and version
+    starts are ordered per vehicle and day, so a vehicle with very many facts spreads
+    over its days.
+    """
+    versions = history.where("vin is not null and start_timestamp is not null").select(
+        "vin", F.col("start_timestamp").alias(at), F.struct("driver_id", "region", "end_timestamp").alias("version"))
+    known = facts.where(F.col("vin").isNotNull() & F.col(at).isNotNull())
+    both = materialize(known.withColumn("is_fact", F.lit(True)).unionByName(
+        versions.withColumn("is_fact", F.lit(False)), allowMissingColumns=True), "facts-and-versions")
+    latest = with_carried(both, ["vin"], [at, "is_fact"], ["version"], ~F.col("is_fact"), F.unix_date(F.to_date(at)))
+    ended = F.col(at) >= F.col("last_version.end_timestamp")
+    found = latest.where("is_fact").select(
+        *facts.columns, F.when(~F.coalesce(ended, F.lit(False)), F.col("last_version")).alias("version"))
+    unknown = facts.where(F.col("vin").isNull() | F.col(at).isNull())
+    return found.unionByName(unknown, allowMissingColumns=True)
+
+
 def differing_drivers(daily: DataFrame, feed: DataFrame) -> DataFrame:
     """Periods in which two histories name different drivers for a vehicle.
 

@@ -67,6 +67,11 @@ def _step_km() -> Column:
     return haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
 
 
+def with_step_km(points: DataFrame) -> DataFrame:
+    """Add ``km``, the length of the step that ends at the point; null for a vehicle's first point."""
+    return with_previous_point(points, ["latitude", "longitude"]).withColumn("km", _step_km())
+
+
 def daily_distance(points: DataFrame) -> DataFrame:
     """Points and haversine km per (vin, UTC date); a step belongs to the date
     of its later point."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetlake.operators.history import (HISTORY_COLUMNS, MERGED_COLUMNS, apply_changes, as_of,
                                          asset_history, changes_as_rows, conflict_audit, emit_changes,
                                          differing_drivers, merge_versions, parse_assignments,
-                                         quarantine_changes)
+                                         quarantine_changes, with_version_at)
+from fleetlake.plans.common import gps
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.landing import land, read_landed
 from fleetlake.sources.tables import overwrite_table, read_table
@@ -120,6 +121,18 @@ def driver_handover_gaps(spark: SparkSession, root: str) -> DataFrame:
         F.col("driver_id").alias("previous_driver_id"), F.col("following.driver_id").alias("next_driver_id"))
 
 
+def unassigned_driving_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which someone other than the assigned driver drove a vehicle."""
+    pings = gps(spark, root).where("vin is not null and driver_id is not null and event_timestamp is not null").select(
+        "vin", "driver_id", "event_timestamp").distinct()
+    driven = with_version_at(merged_history(spark, root), pings, "event_timestamp").withColumn(
+        "assigned_driver_id", F.col("version.driver_id"))
+    return (driven.where(~F.equal_null("driver_id", "assigned_driver_id"))
+            .groupBy("vin", F.to_date("event_timestamp").alias("event_date"), "driver_id", "assigned_driver_id")
+            .agg(F.count(F.lit(1)).alias("pings"), F.min("event_timestamp").alias("first_at"),
+                 F.max("event_timestamp").alias("last_at")))
+
+
 def assignment_feeds_compare(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which the daily assignments and the change feed disagree on a vehicle's driver."""
     daily = rebuilt_history(spark, root).select(

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.flags import count_true, is_overspeeding, non_nan
 from fleetlake.functions.geo import centi_degree_cell
+from fleetlake.operators import lines
 from fleetlake.operators import tracks as tr
 from fleetlake.operators.encounters import daily_encounters
+from fleetlake.operators.fleet_report import monthly_report
 from fleetlake.operators.fuel import odometer_steps
 from fleetlake.operators.history import versions_on
 from fleetlake.operators.hotspots import hotspots
-from fleetlake.plans.common import fills, gps, tagged_gps
-from fleetlake.plans.history import rebuilt_history
+from fleetlake.plans.common import fills, gps, snapshot, tagged_gps
+from fleetlake.plans.history import merged_history, rebuilt_history
 from fleetlake.session import materialize
 from fleetlake.sources.tables import read_table
 
@@ -71,6 +73,16 @@ def trip_logbook(spark: SparkSession, root: str) -> DataFrame:
         *trips.drop("vin", "trip_start", "trip_end", "day").columns)
 
 
+def trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each trip's track thinned to a line that stays within 100 metres of all its points."""
+    return lines.trip_lines(points(spark, root))
+
+
+def fleet_report_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """What the fleet drove and burnt per month, by region and model, with totals."""
+    return monthly_report(points(spark, root), fills(spark, root), merged_history(spark, root), snapshot(spark, root))
+
+
 def odometer_gps_check(spark: SparkSession, root: str) -> DataFrame:
     """Distance between a vehicle's fills by odometer and by GPS."""
     periods = materialize(odometer_steps(fills(spark, root)).where(F.col("prev_fueled_at").isNotNull()).select(
