@@ -25,7 +25,7 @@ from fleetlake.plans.history import merged_history
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.broker import read_message_files
 from fleetlake.sources.tables import read_table, table_path
-from fleetlake.streaming import jobs, runs
+from fleetlake.streaming import jobs, matches, runs
 from fleetlake.streaming.sinks import append_once, read_appended, read_merged, read_upserted
 
 
@@ -180,3 +180,12 @@ def violation_notice_stream(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "restricted_zones"), f"{folder}/table",
                                 f"{folder}/checkpoint", available_now=True))
     return runs.read_reports(spark, f"{folder}/table")
+
+
+def producer_match_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each telemetry point with the GPS point of its vehicle nearest in time, and how far apart they are."""
+    use_utc(spark)
+    folder = run_folder(spark, "producer_matches")
+    gps, telemetry = (read_message_files(spark, table_path(root, t)) for t in ("gps_messages", "telemetry_messages"))
+    _run(matches.match_producers(gps, telemetry, f"{folder}/table", f"{folder}/checkpoint", available_now=True))
+    return matches.read_matches(spark, f"{folder}/table")
