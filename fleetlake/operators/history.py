@@ -265,15 +265,14 @@ def with_version_at(history: DataFrame, facts: DataFrame, at: str) -> DataFrame:
     """
     versions = history.where("vin is not null and start_timestamp is not null").select(
         "vin", F.col("start_timestamp").alias(at), F.struct("driver_id", "region", "end_timestamp").alias("version"))
-    known = facts.where(F.col("vin").isNotNull() & F.col(at).isNotNull())
-    both = materialize(known.withColumn("is_fact", F.lit(True)).unionByName(
+    both = materialize(facts.withColumn("is_fact", F.lit(True)).unionByName(
         versions.withColumn("is_fact", F.lit(False)), allowMissingColumns=True), "facts-and-versions")
-    latest = with_carried(both, ["vin"], [at, "is_fact"], ["version"], ~F.col("is_fact"), F.unix_date(F.to_date(at)))
+    placed = F.col("vin").isNotNull() & F.col(at).isNotNull()
+    latest = with_carried(both.where(placed), ["vin"], [at, "is_fact"], ["version"], ~F.col("is_fact"), F.unix_date(F.to_date(at)))
     ended = F.col(at) >= F.col("last_version.end_timestamp")
     found = latest.where("is_fact").select(
         *facts.columns, F.when(~F.coalesce(ended, F.lit(False)), F.col("last_version")).alias("version"))
-    unknown = facts.where(F.col("vin").isNull() | F.col(at).isNull())
-    return found.unionByName(unknown, allowMissingColumns=True)
+    return found.unionByName(both.where(~placed).select(*facts.columns, "version"))
 
 
 def differing_drivers(daily: DataFrame, feed: DataFrame) -> DataFrame:
