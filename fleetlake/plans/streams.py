@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, unify_pings
 from fleetlake.operators.history import IN_TRANSIT
+from fleetlake.operators.tracks import track_points
 from fleetlake.operators.violations import FACT_COLUMNS, safety_violations
 from fleetlake.operators.zones import tag_zones
 from fleetlake.plans.common import snapshot
 from fleetlake.plans.history import merged_history
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.broker import read_message_files
 from fleetlake.sources.tables import read_table, table_path
 from fleetlake.streaming import jobs, matches, runs
@@ -154,13 +155,23 @@ def speeding_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geofence_entry_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Zone entries emitted live per vehicle from the GPS stream."""
+    """Zone entries emitted live per vehicle from the GPS stream, then corrected for points that came late."""
     use_utc(spark)
-    folder = run_folder(spark, "geofence_entries")
-    messages = read_message_files(spark, table_path(root, "gps_messages"))
-    _run(jobs.geofence_entry_stream(messages, read_table(spark, root, "restricted_zones"),
-                                    f"{folder}/table", f"{folder}/checkpoint", available_now=True))
-    return read_appended(spark, f"{folder}/table", jobs.ENTRY_COLUMNS)
+    folder, zones = run_folder(spark, "geofence_entries"), read_table(spark, root, "restricted_zones")
+    _run(jobs.geofence_entry_stream(read_message_files(spark, table_path(root, "gps_messages")), zones,
+                                    f"{folder}/table", f"{folder}/late", f"{folder}/checkpoint", available_now=True))
+    return settled_entries(spark, f"{folder}/table", f"{folder}/late", read_table(spark, root, "gps_messages"), zones)
+
+
+def settled_entries(spark: SparkSession, table: str, late: str, messages: DataFrame, zones: DataFrame) -> DataFrame:
+    """The entries of a live table, those of vehicles with late points worked out anew from ``messages``."""
+    entries = read_appended(spark, table, jobs.ENTRY_COLUMNS)
+    behind = read_appended(spark, late, ["vin", "event_timestamp"])
+    if behind.isEmpty():
+        return entries
+    concerned = decode_gps(messages).join(behind.select("vin").distinct(), "vin", "left_semi")
+    points = materialize(track_points(tag_zones(concerned, zones), extra=["zone_ord", "zone_name"]))
+    return jobs.settle_entries(entries, behind, points)
 
 
 def trip_close_stream(spark: SparkSession, root: str) -> DataFrame:

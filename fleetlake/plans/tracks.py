@@ -14,7 +14,8 @@ from fleetlake.operators.fleet_report import monthly_report
 from fleetlake.operators.fuel import odometer_steps
 from fleetlake.operators.history import versions_on
 from fleetlake.operators.hotspots import hotspots
-from fleetlake.plans.common import fills, gps, snapshot, tagged_gps
+from fleetlake.operators.routes import frequent_routes, visit_sequences
+from fleetlake.plans.common import fills, gps, snapshot, tagged_gps, zones
 from fleetlake.plans.history import merged_history, rebuilt_history
 from fleetlake.session import materialize
 from fleetlake.sources.tables import read_table
@@ -54,6 +55,17 @@ def zone_dwell_sessions(spark: SparkSession, root: str) -> DataFrame:
     return tr.zone_visits(tagged_points(spark, root))
 
 
+def frequent_zone_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of restricted zones that many vehicles follow within a month."""
+    sequences = materialize(visit_sequences(zone_dwell_sessions(spark, root)), "zone-sequences")
+    routes = frequent_routes(sequences).withColumn("route", F.monotonically_increasing_id())
+    routes = materialize(routes, "zone-routes")
+    names = (routes.select("route", F.posexplode("zones").alias("at", "zone_ord"))
+             .join(zones(spark, root).select("zone_ord", "zone_name"), "zone_ord", "left")
+             .groupBy("route").agg(F.array_sort(F.collect_list(F.struct("at", "zone_name")))["zone_name"].alias("zone_names")))
+    return routes.join(names, "route").select("zones", "zone_names", "sequences", "share", "follow_share")
+
+
 def geofence_entries(spark: SparkSession, root: str) -> DataFrame:
     """An event each time a vehicle's track moves into a restricted zone."""
     return tr.zone_entries(tagged_points(spark, root))

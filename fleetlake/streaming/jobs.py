@@ -18,8 +18,8 @@ from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, dec
 from fleetlake.operators.tracks import TRACK_ORDER, track_points, zone_entries
 from fleetlake.operators.violations import flag_violations, safety_violations
 from fleetlake.operators.zones import tag_zones
-from fleetlake.streaming.sinks import (append_each_batch, merge_each_batch, read_upserted, start_appending,
-                                        upsert_each_batch)
+from fleetlake.streaming.sinks import (append_each_batch, append_once, merge_each_batch, read_upserted,
+                                        start_appending, upsert_each_batch)
 
 LATENESS = "4 days"
 CLOCK_LEAD = "1 hour"
@@ -171,14 +171,15 @@ ENTRY_COLUMNS = ["vin", "entered_at", "zone_ord", "zone_name", "previous_zone_or
 ENTRY_SCHEMA = "vin string, entered_at timestamp, zone_ord int, zone_name string, previous_zone_ord int"
 
 
-def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, checkpoint: str,
+def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, late: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Zone entries per vehicle as positions arrive.
 
     The points of a micro-batch follow each vehicle's last point of the batches
     before; a point that moves into a zone from no zone or another one is an
-    entry. A point older than that last point comes too late to be placed and
-    is passed over; the batch job over all messages settles those.
+    entry. A point older than that last point comes too late to be placed live.
+    It goes to the append table ``late``, and :func:`settle_entries` corrects the
+    entries after it.
 
     The last points, one row per vehicle, lie in the checkpoint folder in two
     tables that batches write in turn. A batch that runs again therefore still
@@ -187,6 +188,9 @@ def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, che
     tagged = tag_zones(decode_gps(messages), zones).select(
         "vin", "event_timestamp", "latitude", "longitude", "speed_kmph", "zone_ord", "zone_name")
 
+    # So that it can be read before the first batch.
+    append_once(messages.sparkSession.createDataFrame([], "vin string, event_timestamp timestamp"), late, "none")
+
     def last_points(batch_id: int) -> str:
         return f"{checkpoint.rstrip('/')}/last_points/{batch_id % 2}"
 
@@ -196,15 +200,31 @@ def geofence_entry_stream(messages: DataFrame, zones: DataFrame, table: str, che
         reader = spark.read.schema(arrived.schema)
         known = reader.parquet(last_points(batch_id - 1)) if batch_id else spark.createDataFrame([], arrived.schema)
         moment = F.struct(*TRACK_ORDER)
-        later = (arrived.join(known.select("vin", moment.alias("last")), "vin", "left")
-                 .where(F.col("last").isNull() | (moment > F.col("last"))).drop("last"))
+        placed = arrived.join(known.select("vin", moment.alias("last")), "vin", "left").persist()
+        later = placed.where(F.col("last").isNull() | (moment > F.col("last"))).drop("last")
         track = (later.withColumn("is_new", F.lit(True))
                  .unionByName(known.withColumn("is_new", F.lit(False))).persist())
         try:
+            (placed.where(moment < F.col("last")).select("vin", "event_timestamp").write.mode("overwrite")
+             .parquet(f"{late.rstrip('/')}{folder.removeprefix(table.rstrip('/'))}"))
             (track.groupBy("vin").agg(F.max_by(F.struct(*arrived.columns), moment).alias("point"))
              .select("point.*").write.mode("overwrite").parquet(last_points(batch_id)))
             zone_entries(track, among=F.col("is_new")).write.mode("overwrite").parquet(folder)
         finally:
             track.unpersist()
+            placed.unpersist()
 
     return start_appending(tagged, table, checkpoint, ENTRY_SCHEMA, write, available_now)
+
+
+def settle_entries(entries: DataFrame, late: DataFrame, points: DataFrame) -> DataFrame:
+    """The zone entries as they would be had no point come late.
+
+    ``late`` holds the late points and ``points`` at least all tagged track points of
+    their vehicles. A late point can change only what its vehicle did from then on,
+    so earlier entries and those of other vehicles stay as they were reported.
+    """
+    since = late.groupBy("vin").agg(F.min("event_timestamp").alias("since"))
+    kept = entries.join(since, "vin", "left").where("since is null or entered_at < since")
+    anew = zone_entries(points).join(since, "vin").where("entered_at >= since")
+    return kept.unionByName(anew).select(*ENTRY_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.decode import decode_gps
 from fleetlake.plans import tracks
+from fleetlake.plans.streams import settled_entries
 from fleetlake.sources.broker import read_message_files
 from fleetlake.streaming import jobs
 from fleetlake.streaming.sinks import read_appended
@@ -28,14 +29,27 @@ def test_zone_entries_equal_the_batch_job(spark, small_dir, tmp_path):
     times = decode_gps(messages).select("partition", "offset", F.col("event_timestamp").alias("event_time"))
     zones = spark.read.parquet(f"{small_dir}/restricted_zones.parquet")
     _in_deliveries(spark, messages.join(times, ["partition", "offset"]), "event_time", tmp_path,
-                   lambda m: jobs.geofence_entry_stream(m, zones, f"{tmp_path}/entries", f"{tmp_path}/checkpoint",
-                                                        available_now=True))
+                   lambda m: jobs.geofence_entry_stream(m, zones, f"{tmp_path}/entries", f"{tmp_path}/late",
+                                                        f"{tmp_path}/checkpoint", available_now=True))
     got = read_appended(spark, f"{tmp_path}/entries", jobs.ENTRY_COLUMNS)
     want = tracks.geofence_entries(spark, small_dir)
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_late_points_correct_the_zone_entries(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(f"{small_dir}/gps_messages.parquet")
+    zones = spark.read.parquet(f"{small_dir}/restricted_zones.parquet")
+    _in_deliveries(spark, messages.withColumn("event_time", F.hash("offset", "partition")), "event_time", tmp_path,
+                   lambda m: jobs.geofence_entry_stream(m, zones, f"{tmp_path}/entries", f"{tmp_path}/late",
+                                                        f"{tmp_path}/checkpoint", available_now=True))
+    live = read_appended(spark, f"{tmp_path}/entries", jobs.ENTRY_COLUMNS)
+    got = settled_entries(spark, f"{tmp_path}/entries", f"{tmp_path}/late", messages, zones)
+    want = tracks.geofence_entries(spark, small_dir)
+    assert want.exceptAll(live).count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_each_distinct_message_once(spark, small_dir, tmp_path):
     messages = spark.read.parquet(f"{small_dir}/gps_messages.parquet")
     _in_deliveries(spark, messages, "timestamp", tmp_path,
