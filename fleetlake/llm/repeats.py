@@ -35,7 +35,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.rows import bodies, key
@@ -134,6 +134,11 @@ def _settled(rows: DataFrame, common: str, whole: str, one: str) -> tuple[DataFr
     return settled, distinct.select(f"{one}.*", (F.col("n") == 1).alias("alone"))
 
 
+def _tag(*columns: Column | str) -> Column:
+    """A 128-bit hash: among any number of documents no two get the same one."""
+    return F.concat(*[F.unhex(F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0")) for seed in (1, 2)])
+
+
 def _rows(values: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     columns = zip(*values) if values else [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -148,7 +153,7 @@ def repeated_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield _rows([(doc, *stretch) for doc, body in zip(batch.column(0).to_pylist(), batch.column(1))
                          for stretch in stretches(body.as_py(), window, gram, powers)],
                         ["text_key", "first", "last", "at", "sample", "name"],
-                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
+                        [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +162,7 @@ def repeated_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          for doc, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2))
                          for body in [text.as_py()] for part in parts.as_py()],
                         ["text_key", "first", "last", "at", "alone", "body"],
-                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()])
+                        [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()])
 
     def name_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,33 +171,33 @@ def repeated_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          for part, first, last, at, body in zip(*(column.to_pylist() for column in batch.columns))
                          for number, begin, end, low, high in groups(first, last, at, window, gram)],
                         ["part", "number", "low", "high", "common", "whole"],
-                        [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
+                        [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _rows([(part, run["alone"], start, xxhash.xxh3_128_digest(body[start - first:start - first + window]))
                          for part, first, body, runs in zip(*(column.to_pylist() for column in batch.columns))
                          for run in runs for start in range(run["low"], run["high"] + 1)],
-                        ["part", "alone", "start", "name"], [pa.int64(), pa.bool_(), pa.int32(), pa.binary()])
+                        ["part", "alone", "start", "name"], [pa.binary(), pa.bool_(), pa.int32(), pa.binary()])
 
     texts = bodies(docs, id_col, text_col).where(F.length("body") >= window).select(
-        F.xxhash64("doc").alias("text_key"), "body")
+        _tag("doc").alias("text_key"), "body")
     found = materialize(texts.mapInArrow(
-        sample, "text_key long, first int, last int, at int, sample long, name long"), "repeats").withColumn(
+        sample, "text_key binary, first int, last int, at int, sample long, name long"), "repeats").withColumn(
         "one", F.struct("text_key", "first", "last", "at"))
     repeated, rest = _settled(found, "sample", "name", "one")
     wanted = rest.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "at", "alone")).alias("parts"))
     parts = materialize(texts.join(wanted, "text_key").select("text_key", "body", "parts").mapInArrow(
-        cut_out, "text_key long, first int, last int, at int, alone boolean, body binary")
-        .withColumn("part", F.xxhash64("text_key", "first")), "repeats")
+        cut_out, "text_key binary, first int, last int, at int, alone boolean, body binary")
+        .withColumn("part", _tag("text_key", "first")), "repeats")
     grouped = parts.select("part", "first", "last", "at", "body").mapInArrow(
-        name_groups, "part long, number int, low int, high int, common long, whole long")
+        name_groups, "part binary, number int, low int, high int, common long, whole long")
     tied, open_groups = _settled(materialize(grouped, "repeats").withColumn(
         "run", F.struct("part", "low", "high")), "common", "whole", "run")
     named = materialize(parts.select("part", "first", "body").join(open_groups.groupBy("part").agg(
         F.collect_list(F.struct("low", "high", "alone")).alias("runs")), "part").select(
         "part", "first", "body", "runs").mapInArrow(
-        name_windows, "part long, alone boolean, start int, name binary"), "repeats")
+        name_windows, "part binary, alone boolean, start int, name binary"), "repeats")
     equal = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     single = named.where("alone").join(equal, "name").select("part", F.col("start").alias("first"),
                                                              F.col("start").alias("last"))
@@ -217,7 +222,7 @@ def _cut(docs: DataFrame, id_col: str, text_col: str, window: int, gram: int, sc
          describe: Callable[[bytes, list[tuple[int, int]], bytes], tuple]) -> DataFrame:
     """One row per document: its identifier and what ``describe`` says of (text, removed ranges, what is left)."""
     spans = repeated_starts(docs, id_col, text_col, window, gram)
-    joined = bodies(docs, id_col, text_col).withColumn("text_key", F.xxhash64("doc")).join(spans, "text_key", "left")
+    joined = bodies(docs, id_col, text_col).withColumn("text_key", _tag("doc")).join(spans, "text_key", "left")
     out = f"doc {joined.schema['doc'].dataType.simpleString()}, {schema}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +257,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.array(kept, pa.string())
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"].alias(c) for c in docs.columns]).alias("row"),
-                       F.xxhash64(key(docs, id_col, text_col)).alias("text_key"))
+                       _tag(key(docs, id_col, text_col)).alias("text_key"))
     found = rows.join(repeated_starts(docs, id_col, text_col, window, gram), "text_key", "left")
     repeated, text = F.col("spans").isNotNull(), F.col("row")[text_col].cast("string")
     # Only texts with something to cut are sent to Python.
