@@ -117,21 +117,21 @@ def groups(first: int, last: int, at: int, window: int, gram: int) -> Iterator[t
                max(first, at - (number + 1) * step + 1), min(last, at - number * step))
 
 
-def _settled(rows: DataFrame, common: str, whole: str, one: str) -> tuple[DataFrame, DataFrame]:
+def _settled(rows: DataFrame, common: str, whole: str, one: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose windows are all repeated, and what must be looked at more closely.
 
     Rows that share ``common`` may hold equal windows; rows that share ``whole`` as
     well do so throughout. Of those that share only the first, the second result
-    has one for each distinct ``whole``: its column ``one`` and whether it is alone.
+    has one for each distinct ``whole``: its columns ``one`` and whether it is alone.
     """
     shared = materialize(rows.groupBy(common).agg(F.count("*").alias("n"), (F.min(whole) != F.max(whole)).alias("mixed"))
                          .where("n > 1").drop("n"), "repeats")
     tied = materialize(rows.join(shared, common), "repeats")
     distinct = materialize(tied.where("mixed").groupBy(common, whole).agg(
-        F.count("*").alias("n"), F.min(one).alias(one)), "repeats")
+        F.count("*").alias("n"), F.min(F.struct(*one)).alias("one")), "repeats")
     settled = tied.where("not mixed").drop("mixed").unionByName(tied.where("mixed").drop("mixed").join(
         distinct.where("n > 1").select(common, whole), [common, whole]))
-    return settled, distinct.select(f"{one}.*", (F.col("n") == 1).alias("alone"))
+    return settled, distinct.select("one.*", (F.col("n") == 1).alias("alone"))
 
 
 def _tag(*columns: Column | str) -> Column:
@@ -183,17 +183,15 @@ def repeated_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = bodies(docs, id_col, text_col).where(F.length("body") >= window).select(
         _tag("doc").alias("text_key"), "body")
     found = materialize(texts.mapInArrow(
-        sample, "text_key binary, first int, last int, at int, sample long, name long"), "repeats").withColumn(
-        "one", F.struct("text_key", "first", "last", "at"))
-    repeated, rest = _settled(found, "sample", "name", "one")
+        sample, "text_key binary, first int, last int, at int, sample long, name long"), "repeats")
+    repeated, rest = _settled(found, "sample", "name", ["text_key", "first", "last", "at"])
     wanted = rest.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "at", "alone")).alias("parts"))
     parts = materialize(texts.join(wanted, "text_key").select("text_key", "body", "parts").mapInArrow(
         cut_out, "text_key binary, first int, last int, at int, alone boolean, body binary")
         .withColumn("part", _tag("text_key", "first")), "repeats")
     grouped = parts.select("part", "first", "last", "at", "body").mapInArrow(
         name_groups, "part binary, number int, low int, high int, common long, whole long")
-    tied, open_groups = _settled(materialize(grouped, "repeats").withColumn(
-        "run", F.struct("part", "low", "high")), "common", "whole", "run")
+    tied, open_groups = _settled(materialize(grouped, "repeats"), "common", "whole", ["part", "low", "high"])
     named = materialize(parts.select("part", "first", "body").join(open_groups.groupBy("part").agg(
         F.collect_list(F.struct("low", "high", "alone")).alias("runs")), "part").select(
         "part", "first", "body", "runs").mapInArrow(
