@@ -94,7 +94,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     split = prints.select("print", halves.alias("h")).select("print", "h.side", "h.half")
     at = lambda weight, name: split.select(F.col("print").alias(name), F.explode(F.transform(
         _near_anchors(F.col("half"), weight), lambda anchor: anchor * 2 + F.col("side"))).alias("anchor"))
-    return (at(1, "a").join(at(1 + max_bits // 2, "b"), "anchor")
+    # Spark takes the copies to be as small as the fingerprints they come from and would broadcast them all.
+    return (at(1, "a").join(at(1 + max_bits // 2, "b").hint("merge"), "anchor")
             .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
 
