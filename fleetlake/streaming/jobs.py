@@ -51,11 +51,16 @@ def telemetry_violations_stream(messages: DataFrame, zones: DataFrame, table: st
 def telemetry_monitor(messages: DataFrame, checkpoint: str, table: str, rows: int = 20,
                       available_now: bool = False) -> list[StreamingQuery]:
     """Decode telemetry and show each micro-batch (up to ``rows`` untruncated
-    rows on the console) while also writing every row to a file sink."""
+    rows on the console) while also writing every row to a file sink.
+
+    Only the rows shown reach the driver; Spark's console sink would gather the whole batch there."""
     decoded = decode_telemetry(messages).select(*TELEMETRY_DECODE_COLUMNS)
-    console = (decoded.writeStream.format("console").outputMode("append")
-               .option("numRows", str(rows)).option("truncate", "false")
-               .option("checkpointLocation", f"{checkpoint}/console"))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    console = decoded.writeStream.foreachBatch(show).option("checkpointLocation", f"{checkpoint}/console")
     files = (decoded.writeStream.format("parquet").outputMode("append").option("path", table)
              .option("checkpointLocation", f"{checkpoint}/files"))
     if available_now:

@@ -11,7 +11,7 @@ from fleetlake.operators.decode import TELEMETRY_DECODE_COLUMNS, decode_gps, dec
 from fleetlake.plans import streams, violations
 from fleetlake.sources.broker import read_message_files
 from fleetlake.sources.tables import MESSAGE_SCHEMA
-from fleetlake.streaming.jobs import speeding_alerts
+from fleetlake.streaming.jobs import speeding_alerts, telemetry_monitor
 from fleetlake.streaming.sinks import read_upserted
 
 
@@ -65,3 +65,17 @@ def test_speeding_alerts_on_made_up_pings(spark, tmp_path):
     assert [(r.vin, r.over_points) for r in spark.read.parquet(alerts).collect()] == [("V1", 3)]
     decoded = decode_gps(spark.read.parquet(src))
     assert decoded.where(valid_position(F.col("latitude"), F.col("longitude"))).count() == len(pings)
+
+
+def test_the_monitor_shows_a_few_rows_of_each_batch_and_keeps_all(spark, tmp_path, capsys):
+    # Made-up messages in two deliveries.
+    now = dt.datetime(2026, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
+    src, table, ckpt = (f"{tmp_path}/{f}" for f in ("messages", "table", "checkpoint"))
+    for first in (0, 50):
+        rows = [(None, f'{{"vin": "MADE-UP-VEHICLE-{i}", "speed": {i}}}'.encode(), "t", 0, i, now, 0)
+                for i in range(first, first + 50)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(src)
+        for query in telemetry_monitor(read_message_files(spark, src), ckpt, table, rows=7, available_now=True):
+            query.awaitTermination()
+        assert capsys.readouterr().out.count("MADE-UP-VEHICLE-") == 7
+    assert spark.read.parquet(table).select("vin").distinct().count() == spark.read.parquet(table).count() == 100
