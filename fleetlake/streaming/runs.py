@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -127,13 +129,27 @@ def notices(runs: DataFrame, minutes: int = NOTICE_MINUTES) -> DataFrame:
     ``minutes`` after the opening only add to it."""
     length = minutes * 60_000_000
     at = F.unix_micros("event_timestamp")
-    times = F.array_sort(F.collect_set(at))
-    none = F.array().cast("array<bigint>")
-    opened = F.aggregate(times, none, lambda found, t: F.when(
-        (F.size(found) == 0) | (t - F.element_at(found, -1) >= length), F.concat(found, F.array(t))).otherwise(found))
-    starts = runs.groupBy("vin", "run").agg(opened.alias("opened"))
-    latest = F.array_max(F.filter("opened", lambda t: t <= at))
-    return (runs.join(starts, ["vin", "run"]).groupBy("vin", "run", F.timestamp_micros(latest).alias("notice_at"))
+
+    @F.arrow_udf("array<bigint>")
+    def openings(times: pa.Array) -> pa.Array:
+        found = []
+        for run in times:
+            t, k, opened = run.values.to_numpy(), 0, []
+            while k < len(t):
+                opened.append(t[k])
+                k = int(np.searchsorted(t, t[k] + length))
+            found.append(opened)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    # A notice lies in one or two spans of its length, where its violations find it.
+    span = lambda t: F.floor(t / length)
+    opening = F.col("notice_at")
+    starts = (runs.groupBy("vin", "run").agg(F.array_sort(F.collect_set(at)).alias("times"))
+              .select("vin", "run", F.explode(openings("times")).alias("notice_at"))
+              .withColumn("span", F.explode(F.sequence(span(opening), span(opening + length)))))
+    return (runs.withColumn("span", span(at)).join(starts, ["vin", "run", "span"])
+            .where((at >= opening) & (at - opening < length))
+            .groupBy("vin", "run", F.timestamp_micros(opening).alias("notice_at"))
             .agg(F.max("event_timestamp").alias("last_at"), F.count(F.lit(1)).alias("violations"),
                  count_true(F.col("is_overspeeding")).alias("overspeed"),
                  count_true(F.col("is_restricted_zone")).alias("in_zone"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from itertools import groupby
 
 import pytest
@@ -63,3 +64,14 @@ def test_notices_equal_a_walk_through_all_violations(spark, small_dir, deliverie
                 notice[6] = max(notice[6] or r.speed_kmph, r.speed_kmph)
     assert sorted(list(r) for r in got.select("vin", "notice_at", "last_at", "violations", "overspeed", "in_zone",
                                               "max_speed_kmph").collect()) == want and len(want) > 10
+
+
+def test_notices_of_a_long_run_take_seconds(spark):
+    # A made-up vehicle that speeds every half hour for years.
+    at = F.timestamp_seconds(F.col("id") * 1800)
+    found = spark.range(60_000).select(
+        F.lit("V").alias("vin"), F.lit(1).alias("run"), at.alias("event_timestamp"), F.lit(True).alias("is_overspeeding"),
+        F.lit(False).alias("is_restricted_zone"), F.lit(120.0).alias("speed_kmph"))
+    began = time.monotonic()
+    rows = runs.notices(found).groupBy("violations").count().collect()
+    assert [tuple(r) for r in rows] == [(2, 30_000)] and time.monotonic() - began < 30
