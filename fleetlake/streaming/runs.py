@@ -83,7 +83,9 @@ def report_runs(points: DataFrame, table: str, checkpoint: str, gap_seconds: flo
     def write(batch: DataFrame, batch_id: int, stream_id: str) -> None:
         spark, save = batch.sparkSession, lambda rows, name: rows.write.mode("overwrite").parquet(
             f"{table}/{name}/batch={batch_id}")
-        batch = batch.persist()
+        # Of the timely records only the point is kept; they are nearly all.
+        batch = batch.select(*[F.col(c) if c in (*columns, "broker_time") else F.when(~is_timely(), F.col(c)).alias(c)
+                               for c in batch.columns]).persist()
         save(batch.where(~is_timely()), "set_aside")
         arrived = batch.where(is_timely()).select(*columns, F.lit(None).cast("struct<batch:int,run:bigint>").alias("was"))
         # Old files hold only runs that ended before anything that arrived; their statistics let the scan skip them.

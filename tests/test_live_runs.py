@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import time
 from itertools import groupby
 
@@ -14,6 +15,7 @@ from fleetlake.operators.decode import decode_gps
 from fleetlake.operators.tracks import track_points, trips
 from fleetlake.operators.violations import safety_violations
 from fleetlake.sources.broker import read_message_files
+from fleetlake.sources.tables import MESSAGE_SCHEMA
 from fleetlake.streaming import runs
 
 
@@ -66,6 +68,30 @@ def test_notices_equal_a_walk_through_all_violations(spark, small_dir, deliverie
                                               "max_speed_kmph").collect()) == want and len(want) > 10
 
 
+def test_texts_of_timely_records_are_not_kept_in_memory(spark, tmp_path):
+    # Made-up messages with a long field that no report needs; the last one comes too late.
+    rng, now = random.Random(4), dt.datetime(2026, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        at = now + dt.timedelta(minutes=i) - dt.timedelta(days=9 * (i == 399))
+        value = (f'{{"vehicle_id": "V", "latitude": 1, "longitude": 1, "speed_kmph": {i}, "timestamp": "{at.isoformat()}", '
+                 f'"note": "{rng.randbytes(10_000).hex()}"}}')
+        rows.append((None, value.encode(), "t", 0, i, now + dt.timedelta(minutes=i), 0))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/messages")
+    held = lambda: sum(x.memSize() + x.diskSize() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    sizes = [held()]
+
+    def report(points):
+        sizes.append(held())
+        return points.groupBy("vin", "run").agg(F.count("*").alias("points"))
+
+    points = decode_gps(read_message_files(spark, f"{tmp_path}/messages"))
+    runs.report_runs(points, f"{tmp_path}/table", f"{tmp_path}/checkpoint", 1800, report, available_now=True).awaitTermination()
+    assert sizes[1] - sizes[0] < 1_000_000
+    assert [r.points for r in runs.read_reports(spark, f"{tmp_path}/table").collect()] == [399]
+    assert [len(r.raw_value) > 20_000 for r in spark.read.parquet(f"{tmp_path}/table/set_aside").collect()] == [True]
+
+
 def test_notices_of_a_long_run_take_seconds(spark):
     # A made-up vehicle that speeds every half hour for years.
     at = F.timestamp_seconds(F.col("id") * 1800)
