@@ -130,6 +130,8 @@ def vehicle_running_cost_monthly(spark: SparkSession, root: str) -> DataFrame:
     parts = [assignment_cost_monthly(spark, root).select("vin", "month", F.col("cost").alias("assignment_cost")),
              fuel_cost_monthly(spark, root).select("vin", "month", F.col("cost").alias("fuel_cost")),
              fuel_ops.monthly_distance(fills(spark, root))]
+    # Each part gets tasks of its own; in one stage the smallest part would be left to a single task.
+    parts = [part.repartition("vin", "month") for part in parts]
     every = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
     total = (F.col("assignment_cost") + F.col("fuel_cost")) / F.col("distance_km")
     return (every.groupBy("vin", "month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlake.plans import pings, violations
+from fleetlake.plans import fleet, pings, violations
 
 
 def _plan(df) -> str:
@@ -28,3 +28,12 @@ def test_track_points_parse_once(spark, small_dir):
     from fleetlake.operators.tracks import track_points
     from fleetlake.plans.common import gps
     assert _plan(track_points(gps(spark, small_dir))).count("from_json") == 1
+
+
+def test_each_part_of_the_running_cost_has_tasks_of_its_own(spark, small_dir):
+    node = fleet.vehicle_running_cost_monthly(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Union":
+        node = node.children().head()
+    parts = [node.children().apply(i).toString() for i in range(node.children().size())]
+    assert len(parts) == 3
+    assert all("RepartitionByExpression" in part.split("Aggregate")[0] for part in parts)
