@@ -106,12 +106,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = connected_components(linked_fingerprints(distinct, max_bits))
-    grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+    # There can be as many fingerprints as documents, so the joins shuffle them and never gather them on the driver.
+    grouped = distinct.join(roots.hint("merge"), distinct["print"] == roots["node"], "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
     grouped = materialize(grouped, "fingerprints")
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(names, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id")
+    named = grouped.join(names.hint("merge"), "root").select("print", "component_id")
+    return prints.join(named.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
